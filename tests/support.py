@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -23,7 +24,9 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         path = os.path.join(root, f"{t}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            # A table, not a view over Parquet: filters on a view can be pruned by
+            # Parquet statistics, which leave NaN out.
+            con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
@@ -41,12 +44,23 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             s = s.astype("datetime64[us]").astype("int64").where(s.notna(), None)
             s = s.astype("object")
         elif s.dtype == object:
-            s = s.map(lambda v: v.isoformat() if hasattr(v, "isoformat") else
-                      (bytes(v) if isinstance(v, (bytearray, memoryview)) else v))
+            s = s.map(_plain)
         out[c] = s
     return out
 
 
+def _plain(v):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return int((v - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
+    if isinstance(v, dt.date):
+        return int((dt.datetime(v.year, v.month, v.day) - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    return v
+
+
 def _sort_key(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return (0, 0)
