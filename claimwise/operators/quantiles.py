@@ -25,7 +25,7 @@ DEFAULT_BUCKETS = 1024
 BROADCAST_GROUP_LIMIT = 4096
 
 
-def _upper_bound(edges: Column, value: Column, n_edges: int) -> Column:
+def upper_bound(edges: Column, value: Column, n_edges: int) -> Column:
     """Number of edges <= value, by binary search over the sorted edge array."""
     steps = max(1, math.ceil(math.log2(n_edges + 1)) + 1)
     init = F.struct(F.lit(0).alias("lo"), F.size(edges).alias("hi"))
@@ -60,7 +60,7 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[
     n_groups = stats.count()
     edge_side = F.broadcast(stats) if n_groups <= BROADCAST_GROUP_LIMIT else stats
     bucketed = (counts.join(edge_side, groups)
-                .select(*groups, "_v", "_c", _upper_bound(F.col("_edges"), F.col("_v"), buckets).alias("_bk")))
+                .select(*groups, "_v", "_c", upper_bound(F.col("_edges"), F.col("_v"), buckets).alias("_bk")))
 
     per_bucket = bucketed.groupBy(*groups, "_bk").agg(F.sum("_c").alias("_bc"))
     running = Window.partitionBy(*groups).orderBy("_bk").rowsBetween(Window.unboundedPreceding, 0)
