@@ -261,3 +261,25 @@ SELECT claim_id, policy_id, event_ts,
 FROM c
 WINDOW w AS (PARTITION BY policy_id ORDER BY us RANGE BETWEEN 1799999999 PRECEDING AND CURRENT ROW)
 """
+
+FEATURE_DRIFT_SQL = PARSED_CLAIMS_SQL + """
+, binned AS (
+  SELECT CAST(event_ts AS DATE) AS day,
+         CASE WHEN log_claim_amount < 4 THEN 1 WHEN log_claim_amount < 5 THEN 2 WHEN log_claim_amount < 6 THEN 3
+              WHEN log_claim_amount < 7 THEN 4 WHEN log_claim_amount < 8 THEN 5 WHEN log_claim_amount < 9 THEN 6
+              WHEN log_claim_amount < 10 THEN 7 ELSE 8 END AS bin
+  FROM claims WHERE log_claim_amount IS NOT NULL AND event_ts IS NOT NULL
+), bins AS (SELECT CAST(b AS INTEGER) AS bin FROM range(1, 9) r(b)),
+base AS (
+  SELECT b.bin, (count(x.bin) + 0.5) / ((SELECT count(*) FROM binned
+                                         WHERE day >= DATE '2026-02-01' AND day < DATE '2026-02-08') + 4) AS p
+  FROM bins b LEFT JOIN (SELECT * FROM binned WHERE day >= DATE '2026-02-01' AND day < DATE '2026-02-08') x
+    ON x.bin = b.bin GROUP BY b.bin
+), days AS (SELECT day, count(*) AS rows FROM binned WHERE day >= DATE '2026-02-08' GROUP BY day),
+cur AS (
+  SELECT d.day, d.rows, b.bin, (count(x.bin) + 0.5) / (d.rows + 4) AS q
+  FROM days d CROSS JOIN bins b LEFT JOIN binned x ON x.day = d.day AND x.bin = b.bin
+  GROUP BY d.day, d.rows, b.bin
+)
+SELECT day, rows, sum((q - p) * ln(q / p)) AS psi FROM cur JOIN base USING (bin) GROUP BY day, rows
+"""

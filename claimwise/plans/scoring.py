@@ -13,9 +13,8 @@ from claimwise.functions.timecols import utc_day
 from claimwise.operators import model as mdl
 from claimwise.operators import requests as rq
 from claimwise.plans import features as feature_jobs
-from claimwise.plans.claims import featured_claims
+from claimwise.plans.claims import TRAILING_FEATURES_SQL, featured_claims
 from claimwise.operators.claim_history import trailing_features
-from claimwise.schemas import MODEL_FEATURES
 from claimwise.session import run_dir
 from claimwise.sources import tables
 
@@ -69,7 +68,7 @@ def run_scoring(spark: SparkSession, requests: DataFrame, views: DataFrame, mode
     started = time.perf_counter()
     looked = rq.lookup_features(rq.valid_requests(checked), views)
     scored = score_looked_up(looked, model, uri, policy)
-    scored.select("request_id", "received_at", *[c for c in SCORED_COLUMNS if c != "latency_ms"]).write.parquet(
+    scored.select("received_at", *[c for c in SCORED_COLUMNS if c != "latency_ms"]).write.parquet(
         paths["scored_staging"])
     staged = spark.read.parquet(paths["scored_staging"])
     n = max(staged.count(), 1)
@@ -102,10 +101,8 @@ def decision_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def fallback_score(spark: SparkSession, root: str) -> DataFrame:
     """The minimum end-to-end slice: gold rows scored with the fallback formula."""
-    scored = rq.fallback_scores(gold(spark, root))
-    return scored.withColumn("risk_score", F.when(F.col("log_claim_amount").isNotNull(), F.col("risk_score"))) \
-        .withColumn("decision", STANDARD_POLICY.decide(F.col("risk_score"))) \
-        .select("claim_id", "member_id", "provider_id", "event_ts", "risk_score", "decision", "model_uri")
+    return rq.fallback_scores(gold(spark, root)).select(
+        "claim_id", "member_id", "provider_id", "event_ts", "risk_score", "decision", "model_uri")
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
@@ -118,9 +115,62 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 def fallback_auc(spark: SparkSession, root: str) -> DataFrame:
     test = mdl.train_test_split(gold(spark, root)).where(F.col("split") == "test")
-    scored = rq.fallback_scores(test).withColumn(
-        "risk_score", F.when(F.col("log_claim_amount").isNotNull(), F.col("risk_score")))
-    return mdl.exact_auc(scored)
-
-
-MODEL_INPUTS = MODEL_FEATURES
+    return mdl.exact_auc(rq.fallback_scores(test))
+
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables.
+
+GOLD_SQL = "WITH gold AS (" + TRAILING_FEATURES_SQL + ")"
+
+FALLBACK_SCORE_SQL = GOLD_SQL + """
+, s AS (
+  SELECT *, 1.0 / (1.0 + exp(-(0.6 * log_claim_amount + 0.15 * member_claim_count_30m
+                               + 0.08 * provider_claim_count_30m + 0.3 * no_attachments - 1.2))) AS risk_score
+  FROM gold
+)
+SELECT claim_id, member_id, provider_id, event_ts, risk_score,
+       CASE WHEN risk_score IS NULL OR isnan(risk_score) THEN 'REVIEW' WHEN risk_score >= 0.99 THEN 'DECLINE'
+            WHEN risk_score >= 0.90 THEN 'REVIEW' ELSE 'APPROVE' END AS decision,
+       'fallback' AS model_uri
+FROM s
+"""
+
+_SPLIT = """
+, split AS (
+  SELECT *, CAST(CAST(('0x' || substr(md5('42:' || claim_id), 1, 8)) AS UBIGINT) % 100 AS INTEGER) AS bucket
+  FROM gold WHERE label IS NOT NULL AND claim_id IS NOT NULL
+)
+"""
+
+TRAIN_TEST_SPLIT_SQL = GOLD_SQL + _SPLIT + """
+SELECT claim_id, event_ts, label, bucket, CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS split FROM split
+"""
+
+FALLBACK_AUC_SQL = GOLD_SQL + _SPLIT + """
+, scored AS (
+  SELECT label, 1.0 / (1.0 + exp(-(0.6 * log_claim_amount + 0.15 * member_claim_count_30m
+                                   + 0.08 * provider_claim_count_30m + 0.3 * no_attachments - 1.2))) AS s
+  FROM split WHERE bucket >= 80
+), usable AS (SELECT * FROM scored WHERE s IS NOT NULL),
+ranked AS (
+  SELECT s, count_if(label = 1) AS pos, count_if(label = 0) AS neg FROM usable GROUP BY s
+), cum AS (
+  SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+  FROM ranked
+)
+SELECT CAST(sum(pos) + sum(neg) AS BIGINT) AS n_test, CAST(sum(pos) AS BIGINT) AS positives,
+       CAST(sum(neg) AS BIGINT) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * below + 0.5 * pos * neg) / (sum(pos) * sum(neg)) END AS auc
+FROM cum
+"""
+
+ASSEMBLE_FEATURES_SQL = GOLD_SQL + """
+SELECT claim_id,
+  CASE WHEN log_claim_amount IS NOT NULL THEN
+    [log_claim_amount, is_api, no_attachments, member_claim_count_30m, member_claim_amount_sum_30m,
+     member_claim_amount_avg_30m, provider_claim_count_30m, provider_claim_amount_avg_30m]::DOUBLE[] END AS features,
+  label
+FROM gold
+"""

@@ -58,11 +58,13 @@ def _plain(v):
         return int((dt.datetime(v.year, v.month, v.day) - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
     if isinstance(v, (bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(round(float(x), 9) if isinstance(x, (float, np.floating)) else x for x in v)
     return v
 
 
 def _sort_key(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
+    if _missing(v):
         return (0, 0)
     if isinstance(v, (float, np.floating)):
         return (1, round(float(v), 6))
