@@ -1,5 +1,11 @@
 """Claim features over each key's recent history: the gold table and the
-member, provider and policy features derived from trailing intervals."""
+member, provider and policy features derived from trailing intervals.
+
+Bounded intervals run with one slice per interval length by default, which
+reads each input once.  The unbounded aggregates (and finer slices) read
+their input twice, rows and per-slice totals, so their input is a table or a
+materialised pass.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +15,7 @@ from pyspark.sql import functions as F
 from claimwise.functions.timecols import MICROS_PER_HOUR, MICROS_PER_MINUTE, seconds_between
 from claimwise.operators.trailing import DEFAULT_SLICE_MICROS, prior_aggregates, trailing_sums
 from claimwise.operators.windows import to_gold_columns
+from claimwise.session import materialize
 
 TRAILING_MINUTES = 30
 
@@ -26,7 +33,7 @@ def _mean(total: str, n: str) -> F.Column:
 
 
 def trailing_features(claims: DataFrame, minutes: int = TRAILING_MINUTES,
-                      slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
+                      slice_micros: int | None = None) -> DataFrame:
     """Gold rows: member and provider aggregates over ``(t - 30 min, t]``.
 
     One row per claim row, repeated deliveries included; no look-ahead.  The
@@ -42,6 +49,8 @@ def trailing_features(claims: DataFrame, minutes: int = TRAILING_MINUTES,
     }
     member = trailing_sums(claims, "member_id", "event_ts",
                            {f"_mem{k}": v for k, v in amount_measures.items()}, length, slice_micros)
+    if slice_micros and slice_micros != length:
+        member = materialize(member)
     both = trailing_sums(member, "provider_id", "event_ts",
                          {f"_prv{k}": v for k, v in amount_measures.items()}, length, slice_micros)
     gold = both.select(
@@ -56,7 +65,7 @@ def trailing_features(claims: DataFrame, minutes: int = TRAILING_MINUTES,
 
 
 def policy_activity(claims: DataFrame, minutes: int = TRAILING_MINUTES,
-                    slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
+                    slice_micros: int | None = None) -> DataFrame:
     """Per claim row with a policy and event time: the policy's trailing
     30-minute claim count and amount sum (0 when no amount is known).  A policy
     covers several members, whose claims all count."""
@@ -71,7 +80,7 @@ def policy_activity(claims: DataFrame, minutes: int = TRAILING_MINUTES,
 
 
 def attachment_pattern(claims: DataFrame, minutes: int = TRAILING_MINUTES,
-                       slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
+                       slice_micros: int | None = None) -> DataFrame:
     """Per claim row: the member's trailing share of claims without attachments
     and the mean attachment count, over rows with a known count."""
     rows = claims.where(F.col("member_id").isNotNull() & F.col("event_ts").isNotNull()).select(
@@ -93,10 +102,9 @@ def claim_velocity(claims: DataFrame, slice_micros: int = DEFAULT_SLICE_MICROS)
     claim, and the member's claims in the trailing hour, ties included."""
     rows = claims.where(F.col("member_id").isNotNull() & F.col("event_ts").isNotNull()).select(
         "claim_id", "member_id", "event_ts")
-    prev = prior_aggregates(rows, "member_id", "event_ts",
-                            {"_prev_us": (F.unix_micros("event_ts"), "max")}, slice_micros)
-    counted = trailing_sums(prev, "member_id", "event_ts", {"member_claims_1h": _count()},
-                            MICROS_PER_HOUR, slice_micros)
+    prev = materialize(prior_aggregates(rows, "member_id", "event_ts",
+                                        {"_prev_us": (F.unix_micros("event_ts"), "max")}, slice_micros))
+    counted = trailing_sums(prev, "member_id", "event_ts", {"member_claims_1h": _count()}, MICROS_PER_HOUR)
     return counted.select(
         "claim_id", "member_id", "event_ts",
         seconds_between(F.col("event_ts"), F.timestamp_micros("_prev_us")).alias("seconds_since_prev"),

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwise.session import shared_dir
+from claimwise.session import materialize
 
 DEFAULT_BUCKETS = 1024
 # Bucket edges of at most this many groups are broadcast; beyond it the edges
@@ -48,15 +48,15 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[
     Null values are ignored; callers drop NaN beforehand if NaN must not count.
     """
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # One pass over the rows: distinct values with their counts, combined
+    # map-side.  Everything below reads only this (kept in the shared folder).
+    counts = materialize(vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
     fractions = [i / buckets for i in range(1, buckets)]
-    stats = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", fractions, 10 * buckets).alias("_edges"))
-    # The per-group summary is small and read four times below: keep it in
-    # the shared checkpoint folder rather than recomputing the sketch.
-    shared_dir(df.sparkSession)
-    stats = stats.checkpoint(eager=True)
+    # Edges split each group's distinct values evenly: the exact ranking below
+    # runs over distinct values, so that is what a bucket's size is.
+    stats = materialize(counts.groupBy(*groups).agg(
+        F.sum("_c").alias("_n"),
+        F.percentile_approx("_v", fractions, 10 * buckets).alias("_edges")))
     n_groups = stats.count()
     edge_side = F.broadcast(stats) if n_groups <= BROADCAST_GROUP_LIMIT else stats
     bucketed = (counts.join(edge_side, groups)

@@ -13,9 +13,11 @@ key may carry far more), so these operators partition by key *and* time slice:
 * all strictly earlier rows: the running value within the slice plus the
   cumulative value of every earlier slice from the per-slice table.
 
-Both need one shuffle of (row + ghost) plus one of the per-slice table, and no
-partition holds more than two slices of one key.  Sums only ever add partial
-sums, so no precision is lost to subtraction.
+With the default slice (w = L) a trailing sum is one shuffle of row + ghost
+and no per-slice table; finer slices and the "all earlier rows" form add one
+small shuffle of per-slice totals.  No partition holds more than two slices
+of one key, so a hot key is split by time.  Sums only ever add partial sums,
+so no precision is lost to subtraction.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 
 from claimwise.functions.timecols import MICROS_PER_MINUTE
 
+# Slice width of the unbounded (all earlier rows) aggregates.
 DEFAULT_SLICE_MICROS = 5 * MICROS_PER_MINUTE
 
 _KEY, _SLICE, _TIME, _KIND, _PAYLOAD = "_k", "_s", "_t", "_kind", "_p"
@@ -44,13 +47,20 @@ def _null(dtype) -> Column:
 
 
 def trailing_sums(df: DataFrame, key: str, ts: str, measures: dict[str, Column],
-                  length_micros: int, slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
+                  length_micros: int, slice_micros: int | None = None) -> DataFrame:
     """Add, per measure, its sum over rows with the same key and event time in
     ``(t - length, t]``: the row itself and rows tied at t included.
 
     Rows with a null key or time get null measures.  Sums are 0 when no value
     is non-null; pair a sum with a count measure where that matters.
+
+    ``slice_micros`` defaults to the interval length: one shuffle, each input
+    row read once, and a partition holds two intervals of one key.  A finer
+    slice (it must divide the length) bounds partitions further for extreme
+    keys, at the price of a per-slice aggregate that reads the input again, so
+    pass a materialised input then.
     """
+    slice_micros = slice_micros or length_micros
     if length_micros % slice_micros:
         raise ValueError("the slice width must divide the interval length")
     k = length_micros // slice_micros

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.operators import claim_history, claims, windows
+from claimwise.session import materialize
 from claimwise.sources import tables
 
 
@@ -18,6 +19,12 @@ def featured_claims(spark: SparkSession, root: str) -> DataFrame:
     return claims.with_claim_features(parsed_claims(spark, root))
 
 
+def featured_claims_once(spark: SparkSession, root: str) -> DataFrame:
+    """Featured claims parsed once and kept in the shared folder, for jobs
+    that read them more than once."""
+    return materialize(featured_claims(spark, root))
+
+
 def parse_claims(spark: SparkSession, root: str) -> DataFrame:
     return parsed_claims(spark, root)
 
@@ -51,23 +58,23 @@ def aligned_window_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trailing_features(spark: SparkSession, root: str) -> DataFrame:
-    return claim_history.trailing_features(featured_claims(spark, root))
+    return claim_history.trailing_features(featured_claims_once(spark, root))
 
 
 def claim_velocity(spark: SparkSession, root: str) -> DataFrame:
-    return claim_history.claim_velocity(featured_claims(spark, root))
+    return claim_history.claim_velocity(featured_claims_once(spark, root))
 
 
 def attachment_pattern(spark: SparkSession, root: str) -> DataFrame:
-    return claim_history.attachment_pattern(featured_claims(spark, root))
+    return claim_history.attachment_pattern(featured_claims_once(spark, root))
 
 
 def provider_risk(spark: SparkSession, root: str) -> DataFrame:
-    return claim_history.provider_risk(featured_claims(spark, root))
+    return claim_history.provider_risk(featured_claims_once(spark, root))
 
 
 def policy_activity(spark: SparkSession, root: str) -> DataFrame:
-    return claim_history.policy_activity(featured_claims(spark, root))
+    return claim_history.policy_activity(featured_claims_once(spark, root))
 
 
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from claimwise.functions.timecols import utc_timestamp_literal
 from claimwise.operators import claim_history, feature_store as fs, requests as rq
-from claimwise.plans.claims import PARSED_CLAIMS_SQL, featured_claims, parsed_claims
-from claimwise.session import run_dir
+from claimwise.plans.claims import PARSED_CLAIMS_SQL, featured_claims_once, parsed_claims
+from claimwise.session import materialize, run_dir
 from claimwise.sources import tables
 from claimwise.sources.versions import SnapshotStore
 
@@ -22,9 +22,11 @@ ONLINE_REFRESHES = ("2026-02-01 00:00:00", "2026-02-20 06:00:00")
 
 
 def views(spark: SparkSession, root: str) -> DataFrame:
-    """The three stacked feature views projected from gold."""
-    claims = featured_claims(spark, root)
-    return fs.feature_views(claim_history.trailing_features(claims), claim_history.policy_activity(claims))
+    """The three stacked feature views projected from gold, materialised once
+    in the shared folder (the offline feature table every job reads)."""
+    claims = featured_claims_once(spark, root)
+    return materialize(fs.feature_views(claim_history.trailing_features(claims),
+                                        claim_history.policy_activity(claims)))
 
 
 def feature_views(spark: SparkSession, root: str) -> DataFrame:
@@ -54,7 +56,8 @@ def _refresh_deltas(spark: SparkSession, root: str, refreshes: tuple[str, str])
     refresh hour of a new table) and return the table."""
     path = run_dir(spark, "hourly-deltas")
     deltas = fs.hourly_deltas(views(spark, root), *[utc_timestamp_literal(t) for t in refreshes])
-    deltas.write.partitionBy("refresh_ts").parquet(path)
+    # One writer per refresh hour, so each version folder gets few files.
+    deltas.repartition("refresh_ts").write.partitionBy("refresh_ts").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -66,3 +66,19 @@ def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one job run."""
     path = os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df):
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Spark does not share work between two branches of a plan that read the
+    same DataFrame; a job that reads an expensive intermediate (parsed claims,
+    feature views, a pass of the trailing-window engine) more than once
+    writes it here first.  Unlike an RDD checkpoint this computes the plan
+    once, and later reads prune columns and push filters into the scan.  The
+    table lives in the shared folder, so it survives lost executors.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -25,12 +25,25 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than there are cores.
+
+    A file written as one row group is read by one task, and every narrow step
+    after it (JSON parsing above all) would run on one core.  Large tables
+    arrive in many splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a table, with its declared schema when the library declares one."""
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
-    return reader.parquet(table_path(root, name))
+    return spread(reader.parquet(table_path(root, name)))
 
 
 def claim_messages(spark: SparkSession, root: str) -> DataFrame:
