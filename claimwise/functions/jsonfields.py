@@ -39,3 +39,19 @@ def json_value_type(text: Column, path: str) -> Column:
 def object_key_count(text: Column) -> Column:
     """Number of keys when the text is a JSON object, else null."""
     return F.size(F.json_object_keys(text))
+
+
+def expand_parsed(df, struct_col: str, keep: list[str] | None = None):
+    """Turn a struct of parsed fields into columns, parsing each payload once.
+
+    Filters on parsed fields would otherwise be pushed below the parse and
+    evaluated on their own copy of the parser expression, so every row would be
+    parsed twice (once to filter, once to project), and before the rows are
+    spread over tasks.  Predicates on a generator's output stay above the
+    generator, so the fields are expanded through a one-element ``inline``.
+    """
+    from pyspark.sql import functions as F
+
+    keep = keep or []
+    fields = F.struct(*[F.col(c) for c in keep], F.col(f"{struct_col}.*"))
+    return df.select(F.inline(F.array(fields)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwise import schemas
-from claimwise.functions.jsonfields import utf8_text
+from claimwise.functions.jsonfields import expand_parsed, utf8_text
 from claimwise.functions.timecols import parse_iso_timestamp
 
 # Risk signals of the labelling rule and the number that must hold.
@@ -27,8 +27,7 @@ def parse_claims(messages: DataFrame) -> DataFrame:
     number in a text field becomes its JSON text.
     """
     parsed = F.from_json(utf8_text("value"), schemas.CLAIM_JSON)
-    return messages.select(parsed.alias("j")).select(
-        *[F.col("j").getField(c).alias(c) for c in schemas.BRONZE_COLUMNS])
+    return expand_parsed(messages.select(parsed.alias("j")), "j")
 
 
 def with_claim_features(claims: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwise import schemas
-from claimwise.functions.jsonfields import decimal_text_to_double, json_value_type, utf8_text
+from claimwise.functions.jsonfields import decimal_text_to_double, expand_parsed, json_value_type, utf8_text
 from claimwise.functions.timecols import parse_iso_timestamp, truncate_to_millis
 
 DECISIONS_TOPIC = "claims.decisions"
@@ -82,15 +82,15 @@ def normalize_decisions(messages: DataFrame) -> DataFrame:
     """
     rows = kept_messages(messages).where(F.col("topic") == F.lit(DECISIONS_TOPIC))
     text = utf8_text("value")
-    j = F.from_json(text, schemas.DECISION_JSON)
     parsed = rows.select("partition", "offset", F.col("timestamp").alias("msg_ts"),
-                         text.alias("_text"), j.alias("j"))
+                         F.struct(F.from_json(text, schemas.DECISION_JSON).alias("j"),
+                                  json_value_type(text, "$.ts").alias("ts_type")).alias("p"))
+    parsed = expand_parsed(parsed, "p", keep=["partition", "offset", "msg_ts"])
     out = parsed.select(
         "partition", "offset", "msg_ts",
         *[_text_or_empty(F.col("j").getField(f)).alias(f) for f in DECISION_TEXT_FIELDS],
         _amount_or_drop(F.col("j.risk_score")).alias("risk_score"),
-        F.when(F.col("j.ts").isNotNull() & (json_value_type(F.col("_text"), "$.ts") == F.lit("STRING")),
-               F.col("j.ts")).alias("ts_text"),
+        F.when(F.col("j.ts").isNotNull() & (F.col("ts_type") == F.lit("STRING")), F.col("j.ts")).alias("ts_text"),
     ).where(F.col("risk_score").isNotNull())
     return out.select("partition", "offset", "msg_ts", "claim_id", "member_id", "provider_id",
                       "policy_id", "decision", "risk_score", "model_version", "features_version",
@@ -102,10 +102,12 @@ def normalize_outcomes(messages: DataFrame) -> DataFrame:
     same defaults; a payout that is not a number drops the row."""
     rows = kept_messages(messages).where(F.col("topic") == F.lit(OUTCOMES_TOPIC))
     j = F.from_json(utf8_text("value"), schemas.OUTCOME_JSON)
-    return rows.select("partition", "offset", F.col("timestamp").alias("msg_ts"), j.alias("j")).select(
+    parsed = expand_parsed(rows.select("partition", "offset", F.col("timestamp").alias("msg_ts"), j.alias("j")),
+                           "j", keep=["partition", "offset", "msg_ts"])
+    return parsed.select(
         "partition", "offset", "msg_ts",
-        *[_text_or_empty(F.col("j").getField(f)).alias(f) for f in OUTCOME_TEXT_FIELDS],
-        _amount_or_drop(F.col("j.payout_amount")).alias("payout_amount"),
+        *[_text_or_empty(F.col(f)).alias(f) for f in OUTCOME_TEXT_FIELDS],
+        _amount_or_drop(F.col("payout_amount")).alias("payout_amount"),
     ).where(F.col("payout_amount").isNotNull())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimwise import schemas
 from claimwise.functions.decisions import FALLBACK_MODEL_URI, STANDARD_POLICY, DecisionPolicy, fallback_risk
-from claimwise.functions.jsonfields import DECIMAL_TEXT_PATTERN, INTEGER_TEXT_PATTERN
+from claimwise.functions.jsonfields import DECIMAL_TEXT_PATTERN, INTEGER_TEXT_PATTERN, expand_parsed
 from claimwise.functions.timecols import MICROS_PER_HOUR
 from claimwise.operators import feature_store as fs
 
@@ -46,11 +46,12 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     as_map = F.from_json(body, "map<string,string>")
     fields = F.from_json(body, schemas.REQUEST_JSON)
     variant = F.try_parse_json(F.regexp_replace(body, NON_FINITE_LITERAL, "null"))
-    parsed = requests.select(
-        "request_id", "received_at", as_map.isNotNull().alias("_object"), fields.alias("j"),
+    parsed = expand_parsed(requests.select("request_id", "received_at", F.struct(
+        as_map.isNotNull().alias("_object"), fields.alias("j"),
         *[_json_type(variant, f).alias(f"_t_{f}") for f in ID_FIELDS + ["claim_amount", "channel",
                                                                          "attachments_count"]],
-        _has_non_finite(body, "claim_amount").alias("_amount_non_finite"))
+        _has_non_finite(body, "claim_amount").alias("_amount_non_finite")).alias("p")),
+        "p", keep=["request_id", "received_at"])
 
     ids_ok = F.lit(True)
     for f in ID_FIELDS:
