@@ -193,3 +193,17 @@ def log_event_reconciliation(logs: DataFrame, decisions: DataFrame) -> DataFrame
         "claim_id", "log_rows", "event_rows",
         F.when((F.col("log_rows") > 0) & (F.col("event_rows") > 0),
                F.col("_lo") == F.col("_hi")).alias("agree"))
+
+
+def write_event_tables(decisions: DataFrame, outcomes: DataFrame, decisions_path: str,
+                       outcomes_path: str) -> None:
+    """Append typed decision and outcome rows in batch, partitioned by the UTC
+    date of ``ts`` and sorted by (claim_id, ts) within each file, so readers
+    that look up claims or time ranges skip row groups by their statistics."""
+    from claimwise.functions.timecols import utc_day
+
+    for rows, path in ((decision_event_rows(decisions), decisions_path),
+                       (outcome_event_rows(outcomes), outcomes_path)):
+        (rows.withColumn("date", utc_day("ts")).repartition("date")
+         .sortWithinPartitions("claim_id", "ts")
+         .write.mode("append").partitionBy("date").parquet(path))

@@ -31,18 +31,20 @@ def log_count(logs: DataFrame) -> DataFrame:
     return logs.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("claim_id").alias("distinct_claims"))
 
 
-def latest_inferences(logs: DataFrame, n: int = 20) -> DataFrame:
+def latest_inferences(logs: DataFrame, n: int = 20, with_claim_id: bool = True) -> DataFrame:
     """The ``n`` newest logged inferences, newest first, ranked from 1.
 
     Ties on time are broken by claim id, decision and score (NaN last).  Spark
     keeps a top-n per partition and merges them, so nothing is sorted globally.
+    The dashboard's second panel is ``n=100, with_claim_id=False``.
     """
     order = [F.col("ts").desc(), F.col("claim_id").asc(), F.col("decision").asc(),
              F.col("risk_score").asc()]
     top = logs.select("ts", "claim_id", "decision", "risk_score").orderBy(*order).limit(n)
-    return top.select(
+    ranked = top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         F.col("ts").alias("event_time"), "claim_id", "decision", "risk_score")
+    return ranked if with_claim_id else ranked.drop("claim_id")
 
 
 def _shares(counts: DataFrame, within: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.functions.timecols import utc_timestamp_literal
+from claimwise.functions.timecols import utc_day, utc_timestamp_literal
 from claimwise.operators import claim_history, feature_store as fs, requests as rq
 from claimwise.plans.claims import PARSED_CLAIMS_SQL, featured_claims_once, parsed_claims
 from claimwise.session import materialize, run_dir
@@ -52,15 +52,28 @@ def materialize_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _refresh_deltas(spark: SparkSession, root: str, refreshes: tuple[str, str]) -> DataFrame:
-    """Write every hourly refresh delta as its own version (a partition per
-    refresh hour of a new table) and return the table."""
+    """Write every hourly refresh delta as its own version of a new table and
+    return the table.
+
+    A version is identified by ``refresh_ts``; versions are stored in one
+    folder per refresh day, so reading the snapshot as of hour h prunes to the
+    days up to h and filters ``refresh_ts <= h``.
+    """
     path = run_dir(spark, "hourly-deltas")
     deltas = fs.hourly_deltas(views(spark, root), *[utc_timestamp_literal(t) for t in refreshes])
-    # One writer per refresh hour, so each version folder gets few files.
-    deltas.repartition("refresh_ts").write.partitionBy("refresh_ts").parquet(path)
+    (deltas.withColumn("refresh_date", utc_day("refresh_ts"))
+     .repartition("refresh_date").sortWithinPartitions("refresh_ts")
+     .write.partitionBy("refresh_date").parquet(path))
     return spark.read.parquet(path)
 
 
+def snapshot_as_of(deltas: DataFrame, refresh: str) -> DataFrame:
+    """The online snapshot right after the refresh at ``refresh`` (UTC text)."""
+    h = utc_timestamp_literal(refresh)
+    kept = deltas.where((F.col("refresh_date") <= utc_day(h)) & (F.col("refresh_ts") <= h))
+    return fs.compact(kept)
+
+
 def hourly_materialization_replay(spark: SparkSession, root: str) -> DataFrame:
     return fs.compact(_refresh_deltas(spark, root, REPLAY_REFRESHES))
 
