@@ -170,8 +170,13 @@ def as_of_join(left: DataFrame, left_key: str, left_time: Column, right: DataFra
     value_type = T.StructType([right.schema[c] for c in value_cols])
     q = F.unix_micros(left_time)
     t = F.unix_micros("event_ts")
-    lefts = left.where(F.col(left_key).isNotNull() & left_time.isNotNull()).select(
-        F.col(left_key).alias("_k"), F.floor(q / F.lit(slice_micros)).cast("long").alias("_s"),
+    # Left rows without a key or time stay in the pass (one read of the left
+    # side), each in a group of its own, and find nothing.
+    has_key = F.col(left_key).isNotNull() & left_time.isNotNull()
+    lefts = left.select(
+        F.col(left_key).alias("_k"),
+        F.when(has_key, F.floor(q / F.lit(slice_micros)).cast("long"))
+        .otherwise(-1 - F.monotonically_increasing_id()).alias("_s"),
         q.alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast("string").alias("_cid"),
         F.struct(*[F.col(c) for c in left.columns]).alias("_l"),
         F.lit(None).cast(value_type).alias("_r"))
@@ -186,13 +191,11 @@ def as_of_join(left: DataFrame, left_key: str, left_time: Column, right: DataFra
          .orderBy("_t", "_side", F.col("_cid").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, 0))
     matched = (lefts.unionByName(rights)
-               .select("_side", "_t", "_l", F.last("_r", ignorenulls=True).over(w).alias("_m"))
+               .select("_side", "_k", "_t", "_l", F.last("_r", ignorenulls=True).over(w).alias("_m"))
                .where(F.col("_side") == 1))
-    fresh = F.unix_micros(F.col("_m.event_ts")) >= F.col("_t") - F.lit(lookback_micros)
-    out = matched.select("_l.*", *[F.when(fresh, F.col(f"_m.{c}")).alias(prefix + c) for c in value_cols])
-    missing = left.where(F.col(left_key).isNull() | left_time.isNull()).select(
-        "*", *[F.lit(None).cast(right.schema[c].dataType).alias(prefix + c) for c in value_cols])
-    return out.unionByName(missing)
+    fresh = (F.col("_k").isNotNull() & F.col("_t").isNotNull()
+             & (F.unix_micros(F.col("_m.event_ts")) >= F.col("_t") - F.lit(lookback_micros)))
+    return matched.select("_l.*", *[F.when(fresh, F.col(f"_m.{c}")).alias(prefix + c) for c in value_cols])
 
 
 def view_rows(views: DataFrame, view: str) -> DataFrame:

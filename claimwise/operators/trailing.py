@@ -74,16 +74,19 @@ def trailing_sums(df: DataFrame, key: str, ts: str, measures: dict[str, Column],
                   time_col.alias(_TIME),
                   (F.struct(*[F.col(c) for c in df.columns]) if own else _null(payload_type)).alias(_PAYLOAD)]
         for n in names:
-            m = measures[n].cast(mtypes[n].dataType)
+            m = F.when(valid, measures[n].cast(mtypes[n].dataType))
             fields.append((m if own else _null(mtypes[n].dataType)).alias(f"_m_{n}"))
             fields.append((_null(mtypes[n].dataType) if own else m).alias(f"_g_{n}"))
         return F.struct(*fields)
 
-    rows = df.where(valid)
-    both = rows.select(F.inline(F.array(
-        entry(ROW, s, t, own=True),
+    # Rows without a key or time stay in the same pass (one read of the
+    # input), each in a group of its own, and get null results.
+    own_slice = F.when(valid, s).otherwise(-1 - F.monotonically_increasing_id())
+    both = df.select(F.inline(F.when(valid, F.array(
+        entry(ROW, own_slice, t, own=True),
         entry(GHOST, s + F.lit(k), t + F.lit(length_micros), own=False),
-    )))
+    )).otherwise(F.array(entry(ROW, own_slice, t, own=True)))))
+    rows = df.where(valid)
     if k > 1:
         per_slice = rows.groupBy(F.col(key).alias(_KEY), s.alias(_SLICE)).agg(
             *[F.sum(measures[n].cast(mtypes[n].dataType)).alias(f"_tot_{n}") for n in names])
@@ -109,12 +112,11 @@ def trailing_sums(df: DataFrame, key: str, ts: str, measures: dict[str, Column],
                  + F.coalesce(F.sum(f"_g_{n}").over(after_t), zero))
         if k > 1:
             total = total + F.coalesce(F.max(f"_f_{n}").over(whole), zero)
-        totals.append(total.alias(n))
-    out = (both.select(_KIND, _PAYLOAD, *totals)
-           .where(F.col(_KIND) == F.lit(ROW))
-           .select(f"{_PAYLOAD}.*", *names))
-    rest = df.where(~valid).select("*", *[_null(mtypes[n].dataType).alias(n) for n in names])
-    return out.unionByName(rest)
+        totals.append(total)
+    has_key = F.col(_KEY).isNotNull() & F.col(_TIME).isNotNull()
+    return (both.select(_KIND, _PAYLOAD, *[F.when(has_key, tot).alias(n) for tot, n in zip(totals, names)])
+            .where(F.col(_KIND) == F.lit(ROW))
+            .select(f"{_PAYLOAD}.*", *names))
 
 
 def prior_aggregates(df: DataFrame, key: str, ts: str, measures: dict[str, tuple[Column, str]],
@@ -134,10 +136,12 @@ def prior_aggregates(df: DataFrame, key: str, ts: str, measures: dict[str, tuple
     agg_fn = {"sum": F.sum, "max": F.max}
 
     rows = df.where(valid)
-    own = rows.select(
-        F.lit(ROW).alias(_KIND), F.col(key).alias(_KEY), s.alias(_SLICE), t.alias(_TIME),
+    # Rows without a key or time stay in the pass, each in a group of its own.
+    own = df.select(
+        F.lit(ROW).alias(_KIND), F.col(key).alias(_KEY),
+        F.when(valid, s).otherwise(-1 - F.monotonically_increasing_id()).alias(_SLICE), t.alias(_TIME),
         F.struct(*[F.col(c) for c in df.columns]).alias(_PAYLOAD),
-        *[measures[n][0].cast(mtypes[n].dataType).alias(f"_m_{n}") for n in names],
+        *[F.when(valid, measures[n][0].cast(mtypes[n].dataType)).alias(f"_m_{n}") for n in names],
         *[_null(mtypes[n].dataType).alias(f"_f_{n}") for n in names],
     )
     per_slice = rows.groupBy(F.col(key).alias(_KEY), s.alias(_SLICE)).agg(
@@ -159,11 +163,11 @@ def prior_aggregates(df: DataFrame, key: str, ts: str, measures: dict[str, tuple
         earlier = F.max(f"_f_{n}").over(whole)
         if how == "sum":
             zero = F.lit(0).cast(mtypes[n].dataType)
-            totals.append((F.coalesce(within, zero) + F.coalesce(earlier, zero)).alias(n))
+            totals.append(F.coalesce(within, zero) + F.coalesce(earlier, zero))
         else:
-            totals.append(F.greatest(within, earlier).alias(n))
-    out = (own.unionByName(priors).select(_KIND, _PAYLOAD, *totals)
-           .where(F.col(_KIND) == F.lit(ROW))
-           .select(f"{_PAYLOAD}.*", *names))
-    rest = df.where(~valid).select("*", *[_null(mtypes[n].dataType).alias(n) for n in names])
-    return out.unionByName(rest)
+            totals.append(F.greatest(within, earlier))
+    has_key = F.col(_KEY).isNotNull() & F.col(_TIME).isNotNull()
+    return (own.unionByName(priors)
+            .select(_KIND, _PAYLOAD, *[F.when(has_key, tot).alias(n) for tot, n in zip(totals, names)])
+            .where(F.col(_KIND) == F.lit(ROW))
+            .select(f"{_PAYLOAD}.*", *names))
