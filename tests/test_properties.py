@@ -62,13 +62,14 @@ def test_prior_aggregates_equal_range_window(rows):
     assert sorted(got.select("id", "n", "last").collect()) == sorted(want.collect())
 
 
-def test_exact_percentiles_equal_numpy(spark):
+@pytest.mark.parametrize("direct_limit", [0, 10_000_000])
+def test_exact_percentiles_equal_numpy(spark, direct_limit):
     rnd = np.random.default_rng(7)
     groups = ["hot"] * 3000 + [f"g{i % 7}" for i in range(700)] + ["one"]
     values = np.concatenate([rnd.lognormal(2, 1, 3000).round(1), rnd.integers(0, 5, 700).astype(float), [3.0]])
     df = spark.createDataFrame([(g, float(v)) for g, v in zip(groups, values)], "g string, v double")
     got = {r.g: r for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95, "p99": 0.99},
-                                             buckets=16).collect()}
+                                             buckets=16, direct_limit=direct_limit).collect()}
     for g in set(groups):
         vs = values[np.array(groups) == g]
         assert got[g].n == len(vs)
