@@ -51,7 +51,7 @@ def materialize_incremental(spark: SparkSession, root: str) -> DataFrame:
     return store.read(new_version)
 
 
-def _refresh_deltas(spark: SparkSession, root: str, refreshes: tuple[str, str]) -> DataFrame:
+def refresh_deltas(spark: SparkSession, root: str, refreshes: tuple[str, str]) -> DataFrame:
     """Write every hourly refresh delta as its own version of a new table and
     return the table.
 
@@ -75,11 +75,11 @@ def snapshot_as_of(deltas: DataFrame, refresh: str) -> DataFrame:
 
 
 def hourly_materialization_replay(spark: SparkSession, root: str) -> DataFrame:
-    return fs.compact(_refresh_deltas(spark, root, REPLAY_REFRESHES))
+    return fs.compact(refresh_deltas(spark, root, REPLAY_REFRESHES))
 
 
 def materialize_online_features(spark: SparkSession, root: str) -> DataFrame:
-    return fs.compact(_refresh_deltas(spark, root, ONLINE_REFRESHES))
+    return fs.compact(refresh_deltas(spark, root, ONLINE_REFRESHES))
 
 
 def checked_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -72,3 +72,39 @@ def test_stream_scoring_equals_batch_except_latency(spark):
     got = sj.stream_score_claims(spark, root).select(*cols).toPandas()
     want = scoring.score_claim_requests(spark, root).select(*cols).toPandas()
     support.assert_same_rows(got, want)
+
+
+def test_hourly_versions_read_as_of(spark):
+    from claimwise.plans import features
+
+    root = support.data_root("sf0.001")
+    deltas = features.refresh_deltas(spark, root, features.REPLAY_REFRESHES)
+    last = features.snapshot_as_of(deltas, features.REPLAY_REFRESHES[1]).toPandas()
+    support.assert_same_rows(last, features.hourly_materialization_replay(spark, root).toPandas())
+    early = features.snapshot_as_of(deltas, "2026-02-10 00:00:00").toPandas()
+    assert (early["event_ts"] <= "2026-02-10 00:00:00").all()
+
+
+def test_batch_event_tables_round_trip(spark):
+    from claimwise.operators import events
+    from claimwise.plans import events as event_jobs
+
+    root = support.data_root("sf0.001")
+    out = tempfile.mkdtemp(prefix="events-")
+    decisions, outcomes = event_jobs.decisions(spark, root), event_jobs.outcomes(spark, root)
+    events.write_event_tables(decisions, outcomes, f"{out}/d", f"{out}/o")
+    got = spark.read.parquet(f"{out}/d").drop("date").toPandas()
+    support.assert_same_rows(got, events.decision_event_rows(decisions).toPandas())
+    assert spark.read.parquet(f"{out}/o").count() == outcomes.count()
+
+
+def test_bronze_table_can_be_tailed(spark):
+    from claimwise.streaming.sources import bronze_stream
+
+    root = support.data_root("sf0.001")
+    out = tempfile.mkdtemp(prefix="tail-")
+    bronze = sj.run_bronze_ingest(spark, root, "claim_messages.parquet", out)
+    q = (bronze_stream(spark, bronze).writeStream.format("parquet").option("path", f"{out}/copy")
+         .option("checkpointLocation", f"{out}/chk").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.read.parquet(f"{out}/copy").count() == sq.read_bronze(spark, bronze).count()
