@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimwise.operators import model as mdl
 from claimwise.plans.scoring import gold
-from claimwise.session import run_dir, shared_dir
+from claimwise.session import materialize, run_dir
 
 # One trained model per data folder and session, so the jobs that read the
 # model (scores, AUC) load it once per run instead of training again.
@@ -19,10 +19,10 @@ def train_and_publish(spark: SparkSession, gold_rows: DataFrame, model_root: str
     """Drop and count unlabelled rows, split by claim-id hash, fit on the train
     rows, score the test rows, and publish the model as the next version with
     its parameters and AUC.  Returns the metrics."""
-    shared_dir(spark)
     labelled = gold_rows.where(F.col("label").isNotNull())
     dropped = gold_rows.where(F.col("label").isNull()).count()
-    split = mdl.train_test_split(labelled).checkpoint(eager=True)
+    # Fitting reads the train rows once per boosting round; keep the split.
+    split = materialize(mdl.train_test_split(labelled))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     model = mdl.fit_gbt(train, max_depth=max_depth, max_iter=max_iter)
