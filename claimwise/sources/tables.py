@@ -60,3 +60,9 @@ def score_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def inference_logs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "inference_logs")
+
+
+def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """The gold feature table with its declared schema, for training and
+    feature materialisation."""
+    return spark.read.schema(schemas.GOLD).parquet(path)
