@@ -51,7 +51,7 @@ def test_trailing_sums_equal_range_window(rows, length_min, slice_min):
 def test_prior_aggregates_equal_range_window(rows):
     got = prior_aggregates(rows, "k", "ts", {"n": (F.lit(1).cast("long"), "sum"),
                                             "last": (F.unix_micros("ts"), "max")}, 10 * 60_000_000)
-    # Rows without a time sort first in an unbounded frame, so the reference
+    # Rows without a time sort first in an unbounded frame, so the brute-force
     # window runs over timed rows only.
     w = Window.partitionBy("k").orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, -1)
     valid = F.col("k").isNotNull() & F.col("ts").isNotNull()
