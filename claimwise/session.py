@@ -20,6 +20,11 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Windowed aggregates and stream-stream joins keep their state in RocksDB
+    # (off-heap, spills to local disk, checkpointed incrementally) instead of
+    # executor heap maps.  The provider is fixed when a checkpoint is created.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
