@@ -144,6 +144,21 @@ def point_in_time_training_set(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def refresh_snapshot(store: SnapshotStore, view_rows: DataFrame, refresh: str,
+                     lookback_minutes: int = 120) -> int:
+    """One scheduled refresh: fold the rows with event time in
+    [refresh - lookback, refresh] into the newest committed snapshot and
+    write the result as the next version; readers keep the old version until
+    the new one is committed.  Returns the new version number."""
+    end = utc_timestamp_literal(refresh)
+    start = end - F.expr(f"INTERVAL {int(lookback_minutes)} MINUTES")
+    slice_rows = fs.in_range(view_rows, start, end)
+    latest = store.latest_version()
+    folded = fs.materialize_latest(slice_rows, start, end) if latest is None else fs.fold_slice(
+        store.read(latest), slice_rows)
+    return store.write(folded)
+
+
 def online_features(store: SnapshotStore, entity_rows: DataFrame, refs: list[str]) -> DataFrame:
     """Fetch ``view:feature`` values for entity rows from the newest complete
     snapshot version; an undeclared feature name is an error.  A miss is null."""
