@@ -20,7 +20,8 @@ def featured_claims(spark: SparkSession, root: str) -> DataFrame:
 
 def featured_claims_once(spark: SparkSession, root: str) -> DataFrame:
     """Featured claims parsed once and kept in the shared folder, for jobs
-    that read them more than once."""
+    that read them more than once (the all-earlier-rows aggregates read their
+    input twice; feature views feed two passes)."""
     return materialize(featured_claims(spark, root))
 
 
@@ -57,7 +58,7 @@ def aligned_window_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trailing_features(spark: SparkSession, root: str) -> DataFrame:
-    return claim_history.trailing_features(featured_claims_once(spark, root))
+    return claim_history.trailing_features(featured_claims(spark, root))
 
 
 def claim_velocity(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +66,7 @@ def claim_velocity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attachment_pattern(spark: SparkSession, root: str) -> DataFrame:
-    return claim_history.attachment_pattern(featured_claims_once(spark, root))
+    return claim_history.attachment_pattern(featured_claims(spark, root))
 
 
 def provider_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +74,7 @@ def provider_risk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def policy_activity(spark: SparkSession, root: str) -> DataFrame:
-    return claim_history.policy_activity(featured_claims_once(spark, root))
+    return claim_history.policy_activity(featured_claims(spark, root))
 
 
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:

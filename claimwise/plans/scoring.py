@@ -13,9 +13,9 @@ from claimwise.functions.timecols import utc_day
 from claimwise.operators import model as mdl
 from claimwise.operators import requests as rq
 from claimwise.plans import features as feature_jobs
-from claimwise.plans.claims import TRAILING_FEATURES_SQL, featured_claims_once
+from claimwise.plans.claims import TRAILING_FEATURES_SQL, featured_claims
 from claimwise.operators.claim_history import trailing_features
-from claimwise.session import materialize, run_dir
+from claimwise.session import run_dir
 from claimwise.sources import tables
 
 SCORED_COLUMNS = ["request_id", "claim_id", "member_id", "provider_id", "policy_id", "risk_score",
@@ -25,8 +25,8 @@ LOG_COLUMNS = ["ts", "claim_id", "member_id", "provider_id", "policy_id", "risk_
 
 
 def gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold rows, materialised once in the shared folder."""
-    return materialize(trailing_features(featured_claims_once(spark, root)))
+    """Gold rows computed from the claim messages (each read once)."""
+    return trailing_features(featured_claims(spark, root))
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
