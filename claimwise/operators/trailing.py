@@ -46,6 +46,40 @@ def _null(dtype) -> Column:
     return F.lit(None).cast(dtype)
 
 
+# Fractions of the interval a slice may take, widest first.
+SLICE_DIVISORS = (1, 2, 3, 4, 5, 6, 10, 12, 15, 20, 30, 60)
+MAX_ROWS_PER_SLICE = 2_000_000
+MIN_SLICE_MICROS = 60 * 1_000_000
+
+
+def choose_slice(df: DataFrame, keys: list[str], ts: str, length_micros: int,
+                 max_rows_per_slice: int = MAX_ROWS_PER_SLICE,
+                 min_slice_micros: int = MIN_SLICE_MICROS) -> int:
+    """Slice width for ``trailing_sums`` from the data: the interval length
+    unless some key holds more than ``max_rows_per_slice`` rows in one
+    interval-wide slice, else the widest divisor of the interval that brings
+    the busiest key's slice under the bound (assuming its rows spread over
+    the interval), but no narrower than ``min_slice_micros``.
+
+    One aggregate over the keys and times; run it on a table (it reads the
+    input once more), not on freshly parsed messages.
+    """
+    busiest = 0
+    t = F.floor(F.unix_micros(F.col(ts)) / F.lit(length_micros)).cast("long")
+    for key in keys:
+        counts = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
+                  .groupBy(F.col(key), t.alias("_s")).count())
+        busiest = max(busiest, counts.agg(F.max("count")).first()[0] or 0)
+    chosen = length_micros
+    for d in SLICE_DIVISORS:
+        if length_micros % d or length_micros // d < min_slice_micros:
+            continue
+        chosen = length_micros // d
+        if busiest / d <= max_rows_per_slice:
+            break
+    return chosen
+
+
 def trailing_sums(df: DataFrame, key: str, ts: str, measures: dict[str, Column],
                   length_micros: int, slice_micros: int | None = None) -> DataFrame:
     """Add, per measure, its sum over rows with the same key and event time in

@@ -108,3 +108,15 @@ def test_snapshot_folds_are_idempotent_and_order_free(spark):
     full = fs.materialize_latest(views, lit(T0), lit(T0 + dt.timedelta(minutes=3000)))
     key = sorted
     assert key(ab.collect()) == key(ba.collect()) == key(again.collect()) == key(full.collect())
+
+
+def test_choose_slice_narrows_for_a_hot_key(spark, rows):
+    from claimwise.operators.trailing import choose_slice
+
+    length = 30 * 60_000_000
+    assert choose_slice(rows, ["k"], "ts", length) == length
+    narrow = choose_slice(rows, ["k"], "ts", length, max_rows_per_slice=5)
+    assert narrow < length and length % narrow == 0
+    got = trailing_sums(rows, "k", "ts", {"n": F.lit(1).cast("long")}, length, narrow)
+    want = trailing_sums(rows, "k", "ts", {"n": F.lit(1).cast("long")}, length)
+    assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())
