@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimwise import schemas
 from claimwise.functions.decisions import FALLBACK_MODEL_URI, STANDARD_POLICY, DecisionPolicy, fallback_risk
 from claimwise.functions.jsonfields import DECIMAL_TEXT_PATTERN, INTEGER_TEXT_PATTERN, expand_parsed
-from claimwise.functions.timecols import MICROS_PER_HOUR
+from claimwise.functions.timecols import MICROS_PER_HOUR, utc_day
 from claimwise.operators import feature_store as fs
 
 ID_FIELDS = ["claim_id", "member_id", "provider_id", "policy_id"]
@@ -161,8 +161,6 @@ def decision_messages(scored: DataFrame, features_version: str = "dev") -> DataF
 def feature_coverage(looked_up: DataFrame) -> DataFrame:
     """Per UTC day of the request: lookups, member hits, provider hits and
     lookups that found nothing."""
-    from claimwise.functions.timecols import utc_day
-
     member_hit = F.lit(True)
     for c in MEMBER_LOOKUP:
         member_hit = member_hit & F.col(c).isNotNull()
