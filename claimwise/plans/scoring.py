@@ -14,6 +14,7 @@ from claimwise.operators import model as mdl
 from claimwise.operators import requests as rq
 from claimwise.plans import features as feature_jobs
 from claimwise.plans.claims import TRAILING_FEATURES_SQL, featured_claims
+from claimwise.plans.features import LOOKUP_SQL
 from claimwise.operators.claim_history import trailing_features
 from claimwise.session import run_dir
 from claimwise.sources import tables
@@ -175,3 +176,22 @@ SELECT claim_id,
   label
 FROM gold
 """
+
+# Scored requests with the fallback formula, every column but the latency
+# (which is the measured batch time).
+SCORED_REQUESTS_SQL = LOOKUP_SQL + """
+, z AS (
+  SELECT *, CASE WHEN claim_amount > -1 THEN ln(1 + claim_amount) END AS log_claim_amount,
+         CASE WHEN attachments_count = 0 THEN 1 ELSE 0 END AS no_attachments
+  FROM looked
+), s AS (
+  SELECT *, 1.0 / (1.0 + exp(-(0.6 * log_claim_amount + 0.15 * coalesce(mf.claim_count, 0)
+                               + 0.08 * coalesce(pf.claim_count, 0) + 0.3 * no_attachments - 1.2))) AS risk_score
+  FROM z
+)
+SELECT request_id, claim_id, member_id, provider_id, policy_id, risk_score,
+       CASE WHEN risk_score IS NULL OR isnan(risk_score) THEN 'REVIEW' WHEN risk_score >= 0.99 THEN 'DECLINE'
+            WHEN risk_score >= 0.90 THEN 'REVIEW' ELSE 'APPROVE' END AS decision,
+       'fallback' AS model_uri
+FROM s
+"""

@@ -133,3 +133,11 @@ def test_scheduled_refreshes_and_online_reads(spark):
     assert got.where("member_features__member_claim_count_30m IS NULL").count() == 0
     with pytest.raises(KeyError):
         features.online_features(store, members, ["policy_features:policy_dummy"])
+
+
+def test_scored_requests_match_sql_except_latency(spark):
+    root = support.data_root("sf0.001")
+    got = scoring.score_claim_requests(spark, root).toPandas()
+    assert (got["latency_ms"] > 0).all()
+    want = support.duck_frame(support.duck(root), scoring.SCORED_REQUESTS_SQL)
+    support.assert_same_rows(got.drop(columns=["latency_ms"]), want)

@@ -120,3 +120,25 @@ def test_choose_slice_narrows_for_a_hot_key(spark, rows):
     got = trailing_sums(rows, "k", "ts", {"n": F.lit(1).cast("long")}, length, narrow)
     want = trailing_sums(rows, "k", "ts", {"n": F.lit(1).cast("long")}, length)
     assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())
+
+
+def test_approximate_latency_percentiles_stay_within_rank_bound(spark):
+    from claimwise.operators.monitoring import LATENCY_PROBS, latency_metrics_approx
+
+    rnd = np.random.default_rng(11)
+    hours = [T0 + dt.timedelta(hours=int(h), seconds=int(s)) for h, s in
+             zip(rnd.choice([0, 0, 0, 1, 2], 6000), rnd.integers(0, 3600, 6000))]
+    lat = rnd.lognormal(1.5, 0.8, 6000).round(3)
+    rows = [(t, float(v)) for t, v in zip(hours, lat)] + [(T0, float("nan"))]
+    logs = spark.createDataFrame(rows, "ts timestamp, latency_ms double")
+    got = latency_metrics_approx(logs).collect()
+    assert len(got) == 3
+    for r in got:
+        start = r.bucket_start.replace(tzinfo=dt.timezone.utc) if r.bucket_start.tzinfo is None else r.bucket_start
+        vs = np.sort([v for t, v in rows if not np.isnan(v) and start <= t < start + dt.timedelta(hours=1)])
+        assert r.n == len(vs) and r.max_ms == vs[-1]
+        for name, q in LATENCY_PROBS.items():
+            value = getattr(r, name)
+            ranks = np.nonzero(vs == value)[0] + 1
+            assert len(ranks) and min(abs(ranks - q * len(vs))) <= 0.01 * len(vs) + 1
+        assert r.p50_ms <= r.p95_ms <= r.p99_ms <= r.max_ms
