@@ -26,58 +26,72 @@ def featured_claims_once(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Every claim message as one row of the twelve bronze columns; unparsable messages are rows of nulls."""
     return parsed_claims(spark, root)
 
 
 def claim_features(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed claims with event time, log amount and the API and no-attachment flags."""
     return featured_claims(spark, root)
 
 
 def rule_label(spark: SparkSession, root: str) -> DataFrame:
+    """The labelling rule per claim: decline when at least two of three risk signals hold."""
     return claims.rule_label(parsed_claims(spark, root))
 
 
 def member_window_agg(spark: SparkSession, root: str) -> DataFrame:
+    """Per member and 30-minute window sliding by 5 minutes: claims, amount sum and mean."""
     return windows.member_window_agg(featured_claims(spark, root))
 
 
 def provider_window_agg(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider and sliding window: claims and mean amount."""
     return windows.provider_window_agg(featured_claims(spark, root))
 
 
 def member_window_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each claim with the member aggregates of all six windows that hold it."""
     return windows.member_window_join(featured_claims(spark, root))
 
 
 def provider_window_join(spark: SparkSession, root: str) -> DataFrame:
+    """Each claim with the provider aggregates of all six windows that hold it."""
     return windows.provider_window_join(featured_claims(spark, root))
 
 
 def aligned_window_features(spark: SparkSession, root: str) -> DataFrame:
+    """One gold row per claim from the earliest window holding it (at most 5 minutes ahead)."""
     return windows.aligned_window_features(featured_claims(spark, root))
 
 
 def trailing_features(spark: SparkSession, root: str) -> DataFrame:
+    """Gold rows: member and provider features over the 30 minutes up to each claim."""
     return claim_history.trailing_features(featured_claims(spark, root))
 
 
 def claim_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds since the member's previous claim and the member's claims in the last hour."""
     return claim_history.claim_velocity(featured_claims_once(spark, root))
 
 
 def attachment_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """The member's trailing share of claims without attachments and mean attachment count."""
     return claim_history.attachment_pattern(featured_claims(spark, root))
 
 
 def provider_risk(spark: SparkSession, root: str) -> DataFrame:
+    """The share of the provider's earlier claims labelled for decline."""
     return claim_history.provider_risk(featured_claims_once(spark, root))
 
 
 def policy_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing 30-minute claim count and amount per policy."""
     return claim_history.policy_activity(featured_claims(spark, root))
 
 
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Daily population stability index of the log amount against the first week."""
     from claimwise.operators import monitoring
     return monitoring.log_amount_drift(featured_claims(spark, root))
 

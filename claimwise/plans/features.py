@@ -30,10 +30,12 @@ def views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_views(spark: SparkSession, root: str) -> DataFrame:
+    """The member, provider and policy feature views, stacked, with their declared types."""
     return views(spark, root)
 
 
 def materialize_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot of the refresh at 2026-02-15 12:00 over its 120-minute lookback."""
     end = utc_timestamp_literal(LATEST_END)
     start = end - F.expr("INTERVAL 120 MINUTES")
     return fs.materialize_latest(views(spark, root), start, end)
@@ -75,32 +77,39 @@ def snapshot_as_of(deltas: DataFrame, refresh: str) -> DataFrame:
 
 
 def hourly_materialization_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Every hourly refresh of the period, each kept as a version; the final snapshot."""
     return fs.compact(refresh_deltas(spark, root, REPLAY_REFRESHES))
 
 
 def materialize_online_features(spark: SparkSession, root: str) -> DataFrame:
+    """The online snapshot after the hourly refreshes up to 2026-02-20 06:00."""
     return fs.compact(refresh_deltas(spark, root, ONLINE_REFRESHES))
 
 
 def checked_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every score request with its typed fields or rejection reason."""
     return rq.validate_requests(tables.score_requests(spark, root))
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every score request checked, defaults applied, rejected ones with a reason."""
     return checked_requests(spark, root)
 
 
 def looked_up(spark: SparkSession, root: str) -> DataFrame:
+    """Valid requests with the features of the hourly snapshot before each."""
     return rq.lookup_features(rq.valid_requests(checked_requests(spark, root)), views(spark, root))
 
 
 def lookup_features(spark: SparkSession, root: str) -> DataFrame:
+    """Member and provider features of each valid request from the snapshot of the hour before it."""
     return looked_up(spark, root).select(
         "request_id", "claim_id", "member_id", "provider_id", "received_at",
         *rq.MEMBER_LOOKUP, *rq.PROVIDER_LOOKUP)
 
 
 def feature_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: lookups that found member features, provider features or nothing."""
     return rq.feature_coverage(looked_up(spark, root))
 
 
@@ -117,6 +126,7 @@ def _point_in_time(valid: DataFrame, rows: DataFrame, view_name: str) -> DataFra
 
 
 def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """For each valid request, the member's newest feature row within the one-hour TTL."""
     valid = rq.valid_requests(checked_requests(spark, root))
     out = _point_in_time(valid, views(spark, root), fs.MEMBER_VIEW)
     return out.select("request_id", "member_id", "received_at",

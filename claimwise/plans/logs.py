@@ -14,50 +14,62 @@ def _logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_count(spark: SparkSession, root: str) -> DataFrame:
+    """Logged inferences and distinct claims."""
     return monitoring.log_count(_logs(spark, root))
 
 
 def latest_inferences(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 newest logged inferences, newest first."""
     return monitoring.latest_inferences(_logs(spark, root))
 
 
 def decision_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly count and share of each decision."""
     return monitoring.decision_rates(_logs(spark, root))
 
 
 def score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Ten-bin histogram of logged scores per model, empty bins included."""
     return monitoring.score_distribution(_logs(spark, root))
 
 
 def score_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Daily population stability index of logged scores against the first week."""
     return monitoring.score_drift(_logs(spark, root))
 
 
 def latency_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly mean, exact p50/p95/p99 and maximum latency."""
     return monitoring.latency_metrics(_logs(spark, root))
 
 
 def latency_metrics_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly latency percentiles from a bounded-memory sketch."""
     return monitoring.latency_metrics_approx(_logs(spark, root))
 
 
 def traffic_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Scored requests per hour, empty hours as zero."""
     return monitoring.traffic_volume(_logs(spark, root))
 
 
 def model_traffic_share(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of requests served by each model version and the fallback."""
     return monitoring.model_traffic_share(_logs(spark, root))
 
 
 def decide(spark: SparkSession, root: str) -> DataFrame:
+    """Logged scores re-decided with the service thresholds, flagging disagreements."""
     return monitoring.decide(_logs(spark, root))
 
 
 def decide_policy_whatif(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: the decision split under the standard and the alternative thresholds."""
     return monitoring.decide_policy_whatif(_logs(spark, root))
 
 
 def provider_decline_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider: decline and review rates of logged claims."""
     return monitoring.provider_decline_rates(_logs(spark, root))
 
 

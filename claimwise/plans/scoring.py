@@ -31,6 +31,7 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every score request checked, defaults applied, rejected ones with a reason."""
     return feature_jobs.checked_requests(spark, root)
 
 
@@ -94,10 +95,12 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_claim_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Batch scoring of all requests with logs and decision messages written; the scored rows."""
     return _scored(spark, root).select(*SCORED_COLUMNS)
 
 
 def decision_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The eight-field decision message of each scored request, keyed by claim id."""
     return rq.decision_messages(_scored(spark, root))
 
 
@@ -108,14 +111,17 @@ def fallback_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled gold rows split 80/20 by a hash of the claim id."""
     return mdl.train_test_split(gold(spark, root)).select("claim_id", "event_ts", "label", "bucket", "split")
 
 
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
+    """The model's eight ordered inputs per gold row, with the label."""
     return mdl.assemble_features(gold(spark, root))
 
 
 def fallback_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact area under the ROC curve of the fallback score on the held-out rows."""
     test = mdl.train_test_split(gold(spark, root)).where(F.col("split") == "test")
     return mdl.exact_auc(rq.fallback_scores(test))
 

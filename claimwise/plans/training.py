@@ -65,6 +65,7 @@ def train_claim_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_score(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out gold rows scored by the trained model, with decisions."""
     model_root, _ = _model_root(spark, root)
     model, _ = mdl.ModelStore(spark, model_root).load_latest()
     test = mdl.train_test_split(gold(spark, root)).where(F.col("split") == "test")
@@ -72,4 +73,5 @@ def model_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact area under the ROC curve of the trained model on the held-out rows."""
     return mdl.exact_auc(model_score(spark, root))
