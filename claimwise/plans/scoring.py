@@ -53,7 +53,7 @@ def score_looked_up(rows: DataFrame, model, model_uri: str | None,
 
 
 def run_scoring(spark: SparkSession, requests: DataFrame, views: DataFrame, model_root: str,
-                out_root: str, policy: DecisionPolicy = STANDARD_POLICY) -> dict[str, str]:
+                out_root: str, policy: DecisionPolicy = STANDARD_POLICY) -> dict:
     """Batch scoring job.
 
     Validates the requests (rejected ones are kept with their reason), looks
@@ -64,7 +64,7 @@ def run_scoring(spark: SparkSession, requests: DataFrame, views: DataFrame, mode
     """
     checked = rq.validate_requests(requests)
     paths = {name: f"{out_root}/{name}" for name in
-             ("rejected", "scored_staging", "scored", "inference_logs", "decision_messages")}
+             ("rejected", "scored_staging", "inference_logs", "decision_messages")}
     checked.where(F.col("reject_reason").isNotNull()).select(
         "request_id", "received_at", "reject_reason").write.parquet(paths["rejected"])
     model, uri = mdl.ModelStore(spark, model_root).load_latest()
@@ -77,21 +77,25 @@ def run_scoring(spark: SparkSession, requests: DataFrame, views: DataFrame, mode
     n = max(staged.count(), 1)
     latency_ms = (time.perf_counter() - started) * 1000.0 / n
     final = staged.withColumn("latency_ms", F.lit(latency_ms))
-    final.write.parquet(paths["scored"])
-    final = spark.read.parquet(paths["scored"])
     (final.select(F.col("received_at").alias("ts"), *LOG_COLUMNS[1:])
      .withColumn("date", utc_day("ts"))
      .write.partitionBy("date").parquet(paths["inference_logs"]))
     rq.decision_messages(final).withColumn("topic", F.lit("claims.decisions")).write.parquet(
         paths["decision_messages"])
+    paths["latency_ms"] = latency_ms
     return paths
 
 
+def scored_rows(spark: SparkSession, paths: dict) -> DataFrame:
+    """The scored requests of a ``run_scoring`` run, with their latency."""
+    return spark.read.parquet(paths["scored_staging"]).withColumn("latency_ms", F.lit(paths["latency_ms"]))
+
+
 def _scored(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "scoring")
     paths = run_scoring(spark, tables.score_requests(spark, root), feature_jobs.views(spark, root),
                         f"{out}/models", out)
-    return spark.read.parquet(paths["scored"])
+    return scored_rows(spark, paths)
 
 
 def score_claim_requests(spark: SparkSession, root: str) -> DataFrame:
