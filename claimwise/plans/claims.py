@@ -62,7 +62,7 @@ def provider_window_join(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_window_features(spark: SparkSession, root: str) -> DataFrame:
     """One gold row per claim from the earliest window holding it (at most 5 minutes ahead)."""
-    return windows.aligned_window_features(featured_claims(spark, root))
+    return windows.aligned_window_features(featured_claims_once(spark, root))
 
 
 def trailing_features(spark: SparkSession, root: str) -> DataFrame:
