@@ -52,12 +52,12 @@ def provider_window_agg(spark: SparkSession, root: str) -> DataFrame:
 
 def member_window_join(spark: SparkSession, root: str) -> DataFrame:
     """Each claim with the member aggregates of all six windows that hold it."""
-    return windows.member_window_join(featured_claims(spark, root))
+    return windows.member_window_join(featured_claims_once(spark, root))
 
 
 def provider_window_join(spark: SparkSession, root: str) -> DataFrame:
     """Each claim with the provider aggregates of all six windows that hold it."""
-    return windows.provider_window_join(featured_claims(spark, root))
+    return windows.provider_window_join(featured_claims_once(spark, root))
 
 
 def aligned_window_features(spark: SparkSession, root: str) -> DataFrame:
