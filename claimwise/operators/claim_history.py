@@ -1,10 +1,8 @@
 """Claim features over each key's recent history: the gold table and the
 member, provider and policy features derived from trailing intervals.
 
-Bounded intervals run with one slice per interval length by default, which
-reads each input once.  The unbounded aggregates (and finer slices) read
-their input twice, rows and per-slice totals, so their input is a table or a
-materialised pass.
+The aggregates read their input twice, rows and per-slice totals, so their
+input is a table or a materialised pass.
 """
 
 from __future__ import annotations
@@ -33,7 +31,7 @@ def _mean(total: str, n: str) -> F.Column:
 
 
 def trailing_features(claims: DataFrame, minutes: int = TRAILING_MINUTES,
-                      slice_micros: int | None = None) -> DataFrame:
+                      slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
     """Gold rows: member and provider aggregates over ``(t - 30 min, t]``.
 
     One row per claim row, repeated deliveries included; no look-ahead.  The
@@ -49,7 +47,7 @@ def trailing_features(claims: DataFrame, minutes: int = TRAILING_MINUTES,
     }
     member = trailing_sums(claims, "member_id", "event_ts",
                            {f"_mem{k}": v for k, v in amount_measures.items()}, length, slice_micros)
-    if slice_micros and slice_micros != length:
+    if slice_micros != length:
         member = materialize(member)
     both = trailing_sums(member, "provider_id", "event_ts",
                          {f"_prv{k}": v for k, v in amount_measures.items()}, length, slice_micros)
@@ -65,7 +63,7 @@ def trailing_features(claims: DataFrame, minutes: int = TRAILING_MINUTES,
 
 
 def policy_activity(claims: DataFrame, minutes: int = TRAILING_MINUTES,
-                    slice_micros: int | None = None) -> DataFrame:
+                    slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
     """Per claim row with a policy and event time: the policy's trailing
     30-minute claim count and amount sum (0 when no amount is known).  A policy
     covers several members, whose claims all count."""
@@ -80,7 +78,7 @@ def policy_activity(claims: DataFrame, minutes: int = TRAILING_MINUTES,
 
 
 def attachment_pattern(claims: DataFrame, minutes: int = TRAILING_MINUTES,
-                       slice_micros: int | None = None) -> DataFrame:
+                       slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
     """Per claim row: the member's trailing share of claims without attachments
     and the mean attachment count, over rows with a known count."""
     rows = claims.where(F.col("member_id").isNotNull() & F.col("event_ts").isNotNull()).select(

@@ -2,9 +2,7 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one task's
 memory, which fails when one group (an hour of logs, an outcome type) holds a
-large share of the data.  It is used only when a size check shows that no
-group has more than ``direct_limit`` distinct values.  Otherwise a group is
-cut into ``buckets`` value ranges
+large share of the data.  Here a group is cut into ``buckets`` value ranges
 whose edges come from a bounded-memory sketch (``percentile_approx``); bucket
 counts give, for each wanted rank, the one bucket that holds it; only those
 buckets are ranked exactly, each in its own task.  The q-th percentile is the
@@ -22,14 +20,6 @@ from pyspark.sql import functions as F
 from claimwise.session import materialize
 
 DEFAULT_BUCKETS = 1024
-# Groups with at most this many distinct values are ranked by one exact
-# aggregate (Spark's percentile with frequencies) over the value counts: a
-# checked bound on what one task holds.  Larger groups take the bucketed path.
-DIRECT_DISTINCT_LIMIT = 2_000_000
-# Bucket edges of at most this many groups are broadcast; beyond it the edges
-# are joined with a shuffle.
-BROADCAST_GROUP_LIMIT = 4096
-
 
 def upper_bound(edges: Column, value: Column, n_edges: int) -> Column:
     """Number of edges <= value, by binary search over the sorted edge array."""
@@ -48,8 +38,7 @@ def upper_bound(edges: Column, value: Column, n_edges: int) -> Column:
 
 
 def exact_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
-                      buckets: int = DEFAULT_BUCKETS,
-                      direct_limit: int = DIRECT_DISTINCT_LIMIT) -> DataFrame:
+                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Per group: ``n`` and one column per entry of ``probs`` (name -> q).
 
     Null values are ignored; callers drop NaN beforehand if NaN must not count.
@@ -58,21 +47,13 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[
     # One pass over the rows: distinct values with their counts, combined
     # map-side.  Everything below reads only this (kept in the shared folder).
     counts = materialize(vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    largest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if largest <= direct_limit:
-        exact = counts.groupBy(*groups).agg(
-            F.sum("_c").alias("n"),
-            F.percentile("_v", list(probs.values()), F.col("_c")).alias("_p"))
-        return exact.select(*groups, "n", *[F.col("_p")[i].alias(name) for i, name in enumerate(probs)])
     fractions = [i / buckets for i in range(1, buckets)]
     # Edges split each group's distinct values evenly: the exact ranking below
     # runs over distinct values, so that is what a bucket's size is.
     stats = materialize(counts.groupBy(*groups).agg(
         F.sum("_c").alias("_n"),
         F.percentile_approx("_v", fractions, 10 * buckets).alias("_edges")))
-    n_groups = stats.count()
-    edge_side = F.broadcast(stats) if n_groups <= BROADCAST_GROUP_LIMIT else stats
-    bucketed = (counts.join(edge_side, groups)
+    bucketed = (counts.join(stats, groups)
                 .select(*groups, "_v", "_c", upper_bound(F.col("_edges"), F.col("_v"), buckets).alias("_bk")))
 
     per_bucket = bucketed.groupBy(*groups, "_bk").agg(F.sum("_c").alias("_bc"))
@@ -93,9 +74,8 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[
                .select(*groups, "_name", "_which", "_rank", "_bk", "_start"))
 
     needed = located.select(*groups, "_bk").distinct()
-    needed_side = F.broadcast(needed) if n_groups <= BROADCAST_GROUP_LIMIT else needed
     within = Window.partitionBy(*groups, "_bk").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    candidates = (bucketed.join(needed_side, groups + ["_bk"], "left_semi")
+    candidates = (bucketed.join(needed, groups + ["_bk"], "left_semi")
                   .withColumn("_ce", F.sum("_c").over(within))
                   .withColumn("_cs", F.col("_ce") - F.col("_c")))
     picked = (located.join(candidates, groups + ["_bk"])

@@ -55,7 +55,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
     ids_ok = F.lit(True)
     for f in ID_FIELDS:
-        ids_ok = ids_ok & (F.col(f"_t_{f}") == F.lit("STRING"))
+        ids_ok = ids_ok & F.col(f"_t_{f}").eqNullSafe("STRING")
     raw_amount = F.col("j.claim_amount")
     t_amount = F.col("_t_claim_amount")
     amount = (F.when(_is_number_type(t_amount), raw_amount.try_cast("double"))

@@ -13,11 +13,10 @@ key may carry far more), so these operators partition by key *and* time slice:
 * all strictly earlier rows: the running value within the slice plus the
   cumulative value of every earlier slice from the per-slice table.
 
-With the default slice (w = L) a trailing sum is one shuffle of row + ghost
-and no per-slice table; finer slices and the "all earlier rows" form add one
-small shuffle of per-slice totals.  No partition holds more than two slices
-of one key, so a hot key is split by time.  Sums only ever add partial sums,
-so no precision is lost to subtraction.
+Slices are five minutes wide whatever the data.  No partition holds more than
+two slices of one key, so a hot key is split by time.  Ghosts are summed in
+descending time order, so every sum runs once over its partition.  Sums only
+ever add partial sums, so no precision is lost to subtraction.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 
 from claimwise.functions.timecols import MICROS_PER_MINUTE
 
-# Slice width of the unbounded (all earlier rows) aggregates.
+# Slice width of all aggregates.
 DEFAULT_SLICE_MICROS = 5 * MICROS_PER_MINUTE
 
 _KEY, _SLICE, _TIME, _KIND, _PAYLOAD = "_k", "_s", "_t", "_kind", "_p"
@@ -46,55 +45,17 @@ def _null(dtype) -> Column:
     return F.lit(None).cast(dtype)
 
 
-# Fractions of the interval a slice may take, widest first.
-SLICE_DIVISORS = (1, 2, 3, 4, 5, 6, 10, 12, 15, 20, 30, 60)
-MAX_ROWS_PER_SLICE = 2_000_000
-MIN_SLICE_MICROS = 60 * 1_000_000
-
-
-def choose_slice(df: DataFrame, keys: list[str], ts: str, length_micros: int,
-                 max_rows_per_slice: int = MAX_ROWS_PER_SLICE,
-                 min_slice_micros: int = MIN_SLICE_MICROS) -> int:
-    """Slice width for ``trailing_sums`` from the data: the interval length
-    unless some key holds more than ``max_rows_per_slice`` rows in one
-    interval-wide slice, else the widest divisor of the interval that brings
-    the busiest key's slice under the bound (assuming its rows spread over
-    the interval), but no narrower than ``min_slice_micros``.
-
-    One aggregate over the keys and times; run it on a table (it reads the
-    input once more), not on freshly parsed messages.
-    """
-    busiest = 0
-    t = F.floor(F.unix_micros(F.col(ts)) / F.lit(length_micros)).cast("long")
-    for key in keys:
-        counts = (df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-                  .groupBy(F.col(key), t.alias("_s")).count())
-        busiest = max(busiest, counts.agg(F.max("count")).first()[0] or 0)
-    chosen = length_micros
-    for d in SLICE_DIVISORS:
-        if length_micros % d or length_micros // d < min_slice_micros:
-            continue
-        chosen = length_micros // d
-        if busiest / d <= max_rows_per_slice:
-            break
-    return chosen
-
-
 def trailing_sums(df: DataFrame, key: str, ts: str, measures: dict[str, Column],
-                  length_micros: int, slice_micros: int | None = None) -> DataFrame:
+                  length_micros: int, slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
     """Add, per measure, its sum over rows with the same key and event time in
     ``(t - length, t]``: the row itself and rows tied at t included.
 
     Rows with a null key or time get null measures.  Sums are 0 when no value
     is non-null; pair a sum with a count measure where that matters.
 
-    ``slice_micros`` defaults to the interval length: one shuffle, each input
-    row read once, and a partition holds two intervals of one key.  A finer
-    slice (it must divide the length) bounds partitions further for extreme
-    keys, at the price of a per-slice aggregate that reads the input again, so
-    pass a materialised input then.
+    ``slice_micros`` must divide the length.  Unless they are equal, per-slice
+    totals read the input a second time, so pass a table or a materialised input.
     """
-    slice_micros = slice_micros or length_micros
     if length_micros % slice_micros:
         raise ValueError("the slice width must divide the interval length")
     k = length_micros // slice_micros
@@ -137,15 +98,14 @@ def trailing_sums(df: DataFrame, key: str, ts: str, measures: dict[str, Column],
         both = both.unionByName(mids)
     w = Window.partitionBy(_KEY, _SLICE).orderBy(_TIME)
     up_to_t = w.rangeBetween(Window.unboundedPreceding, 0)
-    after_t = w.rangeBetween(1, Window.unboundedFollowing)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    after_t = Window.partitionBy(_KEY, _SLICE).orderBy(F.desc(_TIME)).rangeBetween(Window.unboundedPreceding, -1)
     totals = []
     for n in names:
         zero = F.lit(0).cast(mtypes[n].dataType)
         total = (F.coalesce(F.sum(f"_m_{n}").over(up_to_t), zero)
                  + F.coalesce(F.sum(f"_g_{n}").over(after_t), zero))
         if k > 1:
-            total = total + F.coalesce(F.max(f"_f_{n}").over(whole), zero)
+            total = total + F.coalesce(F.max(f"_f_{n}").over(up_to_t), zero)
         totals.append(total)
     has_key = F.col(_KEY).isNotNull() & F.col(_TIME).isNotNull()
     return (both.select(_KIND, _PAYLOAD, *[F.when(has_key, tot).alias(n) for tot, n in zip(totals, names)])
@@ -189,12 +149,12 @@ def prior_aggregates(df: DataFrame, key: str, ts: str, measures: dict[str, tuple
     )
     w = Window.partitionBy(_KEY, _SLICE).orderBy(_TIME)
     before_t = w.rangeBetween(Window.unboundedPreceding, -1)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    up_to_t = w.rangeBetween(Window.unboundedPreceding, 0)  # per-slice rows have no time and come first
     totals = []
     for n in names:
         how = measures[n][1]
         within = agg_fn[how](f"_m_{n}").over(before_t)
-        earlier = F.max(f"_f_{n}").over(whole)
+        earlier = F.max(f"_f_{n}").over(up_to_t)
         if how == "sum":
             zero = F.lit(0).cast(mtypes[n].dataType)
             totals.append(F.coalesce(within, zero) + F.coalesce(earlier, zero))

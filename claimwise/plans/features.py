@@ -183,6 +183,19 @@ def online_features(store: SnapshotStore, entity_rows: DataFrame, refs: list[str
     return out
 
 
+def online_feature_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """Member and provider features of every valid request from the newest complete
+    snapshot version, as the scoring service's online lookup reads them."""
+    store = SnapshotStore(spark, run_dir(spark, "online-features"))
+    store.write(materialize_online_features(spark, root))
+    names = [(view, feature) for view, features in ((fs.MEMBER_VIEW, rq.MEMBER_LOOKUP), (fs.PROVIDER_VIEW, rq.PROVIDER_LOOKUP))
+             for feature in features]
+    requests = rq.valid_requests(checked_requests(spark, root)).select("request_id", "member_id", "provider_id", "policy_id")
+    found = online_features(store, requests, [f"{view}:{feature}" for view, feature in names])
+    return found.select("request_id", "member_id", "provider_id", "policy_id",
+                        *[F.col(f"{view}__{feature}").alias(feature) for view, feature in names])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables.
 
@@ -240,8 +253,8 @@ CHECKED_REQUESTS_SQL = r"""
   FROM score_requests
 ), typed AS (
   SELECT request_id, received_at, j,
-    json_type(j, '$.claim_id') = 'VARCHAR' AND json_type(j, '$.member_id') = 'VARCHAR'
-      AND json_type(j, '$.provider_id') = 'VARCHAR' AND json_type(j, '$.policy_id') = 'VARCHAR' AS ids_ok,
+    coalesce(json_type(j, '$.claim_id') = 'VARCHAR' AND json_type(j, '$.member_id') = 'VARCHAR'
+      AND json_type(j, '$.provider_id') = 'VARCHAR' AND json_type(j, '$.policy_id') = 'VARCHAR', false) AS ids_ok,
     CASE WHEN json_type(j, '$.claim_amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
            THEN TRY_CAST(json_extract(j, '$.claim_amount') AS DOUBLE)
          WHEN json_type(j, '$.claim_amount') = 'VARCHAR'

@@ -13,7 +13,7 @@ from claimwise.functions.timecols import utc_day
 from claimwise.operators import model as mdl
 from claimwise.operators import requests as rq
 from claimwise.plans import features as feature_jobs
-from claimwise.plans.claims import TRAILING_FEATURES_SQL, featured_claims
+from claimwise.plans.claims import TRAILING_FEATURES_SQL, featured_claims_once
 from claimwise.plans.features import LOOKUP_SQL
 from claimwise.operators.claim_history import trailing_features
 from claimwise.session import run_dir
@@ -26,8 +26,8 @@ LOG_COLUMNS = ["ts", "claim_id", "member_id", "provider_id", "policy_id", "risk_
 
 
 def gold(spark: SparkSession, root: str) -> DataFrame:
-    """Gold rows computed from the claim messages (each read once)."""
-    return trailing_features(featured_claims(spark, root))
+    """Gold rows computed from the claim messages (parsed once)."""
+    return trailing_features(featured_claims_once(spark, root))
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -60,13 +60,14 @@ def run_scoring(spark: SparkSession, requests: DataFrame, views: DataFrame, mode
     up features from the hourly snapshots, loads the newest model once (the
     fallback formula only when the store is empty), decides, and writes the
     inference log partitioned by date and one decision message per scored
-    request.  Latency is the batch's scoring time divided by its requests.
+    request.  Runs into one folder add to its tables.  Latency is the batch's scoring time divided by its requests.
     """
     checked = rq.validate_requests(requests)
     paths = {name: f"{out_root}/{name}" for name in
-             ("rejected", "scored_staging", "inference_logs", "decision_messages")}
+             ("rejected", "inference_logs", "decision_messages")}
+    paths["scored_staging"] = run_dir(spark, "scored-requests")
     checked.where(F.col("reject_reason").isNotNull()).select(
-        "request_id", "received_at", "reject_reason").write.parquet(paths["rejected"])
+        "request_id", "received_at", "reject_reason").write.mode("append").parquet(paths["rejected"])
     model, uri = mdl.ModelStore(spark, model_root).load_latest()
     started = time.perf_counter()
     looked = rq.lookup_features(rq.valid_requests(checked), views)
@@ -79,8 +80,8 @@ def run_scoring(spark: SparkSession, requests: DataFrame, views: DataFrame, mode
     final = staged.withColumn("latency_ms", F.lit(latency_ms))
     (final.select(F.col("received_at").alias("ts"), *LOG_COLUMNS[1:])
      .withColumn("date", utc_day("ts"))
-     .write.partitionBy("date").parquet(paths["inference_logs"]))
-    rq.decision_messages(final).withColumn("topic", F.lit("claims.decisions")).write.parquet(
+     .write.mode("append").partitionBy("date").parquet(paths["inference_logs"]))
+    rq.decision_messages(final).withColumn("topic", F.lit("claims.decisions")).write.mode("append").parquet(
         paths["decision_messages"])
     paths["latency_ms"] = latency_ms
     return paths

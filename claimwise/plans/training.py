@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.operators import model as mdl
-from claimwise.plans.scoring import gold
+from claimwise.plans import features as feature_jobs
+from claimwise.plans.scoring import SCORED_COLUMNS, gold, run_scoring, scored_rows
 from claimwise.session import materialize, run_dir
+from claimwise.sources import tables
+from claimwise.sources.versions import path_state
 
-# One trained model per data folder and session, so the jobs that read the
-# model (scores, AUC) load it once per run instead of training again.
-_TRAINED: dict[tuple[str, str], str] = {}
+# One trained model per state of the claim table and session, so the jobs that
+# read the model (scores, AUC) load it once per run instead of training again.
+_TRAINED: dict[tuple[str, str, str], str] = {}
 
 
 def train_and_publish(spark: SparkSession, gold_rows: DataFrame, model_root: str,
@@ -45,8 +48,12 @@ METRICS_SCHEMA = ("version int, dropped_unlabelled bigint, n_train bigint, n_tes
                   "max_depth int, max_iter int, auc double")
 
 
+def _trained_on(spark: SparkSession, root: str) -> tuple[str, str, str]:
+    return spark.sparkContext.applicationId, root, path_state(spark, tables.table_path(root, "claim_messages"))
+
+
 def _model_root(spark: SparkSession, root: str) -> tuple[str, dict | None]:
-    key = (spark.sparkContext.applicationId, root)
+    key = _trained_on(spark, root)
     if key in _TRAINED:
         return _TRAINED[key], None
     model_root = run_dir(spark, "models")
@@ -58,7 +65,7 @@ def _model_root(spark: SparkSession, root: str) -> tuple[str, dict | None]:
 def train_claim_model(spark: SparkSession, root: str) -> DataFrame:
     model_root = run_dir(spark, "models")
     metrics = train_and_publish(spark, gold(spark, root), model_root)
-    _TRAINED[(spark.sparkContext.applicationId, root)] = model_root
+    _TRAINED[_trained_on(spark, root)] = model_root
     return spark.createDataFrame([tuple(metrics[k] for k in (
         "version", "dropped_unlabelled", "n_train", "n_test", "max_depth", "max_iter", "auc"))],
         METRICS_SCHEMA)
@@ -75,3 +82,12 @@ def model_score(spark: SparkSession, root: str) -> DataFrame:
 def model_auc(spark: SparkSession, root: str) -> DataFrame:
     """Exact area under the ROC curve of the trained model on the held-out rows."""
     return mdl.exact_auc(model_score(spark, root))
+
+
+def train_and_score_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Train and publish a model, then score every valid request with the newest
+    published version; logs and decision messages are written as in any scoring run."""
+    out = run_dir(spark, "trained-scoring")
+    train_and_publish(spark, gold(spark, root), f"{out}/models")
+    paths = run_scoring(spark, tables.score_requests(spark, root), feature_jobs.views(spark, root), f"{out}/models", out)
+    return scored_rows(spark, paths).select(*SCORED_COLUMNS)

@@ -28,6 +28,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_state(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file, or a file of the folder, at ``path`` does."""
+    fs, p, _ = _fs(spark, path)
+    return ",".join(sorted(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in fs.listStatus(p)))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs(spark, path)
     fs.create(p, True).close()
@@ -47,6 +53,13 @@ def committed_versions(spark: SparkSession, root: str, marker: str = "_SUCCESS")
     return sorted(out)
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """One past every version folder, so a folder that a failed write left behind blocks nothing."""
+    fs, p, _ = _fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return max([int(m.group(1)) for m in map(_VERSION_DIR.match, names) if m], default=0) + 1
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/version={version:06d}"
 
@@ -67,8 +80,7 @@ class SnapshotStore:
 
     def write(self, snapshot: DataFrame) -> int:
         """Write a new version and return its number."""
-        latest = self.latest_version() or 0
-        version = latest + 1
+        version = next_version(self.spark, self.root)
         snapshot.write.mode("errorifexists").parquet(version_path(self.root, version))
         return version
 

@@ -62,14 +62,13 @@ def test_prior_aggregates_equal_range_window(rows):
     assert sorted(got.select("id", "n", "last").collect()) == sorted(want.collect())
 
 
-@pytest.mark.parametrize("direct_limit", [0, 10_000_000])
-def test_exact_percentiles_equal_numpy(spark, direct_limit):
+def test_exact_percentiles_equal_numpy(spark):
     rnd = np.random.default_rng(7)
     groups = ["hot"] * 3000 + [f"g{i % 7}" for i in range(700)] + ["one"]
     values = np.concatenate([rnd.lognormal(2, 1, 3000).round(1), rnd.integers(0, 5, 700).astype(float), [3.0]])
     df = spark.createDataFrame([(g, float(v)) for g, v in zip(groups, values)], "g string, v double")
     got = {r.g: r for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95, "p99": 0.99},
-                                             buckets=16, direct_limit=direct_limit).collect()}
+                                             buckets=16).collect()}
     for g in set(groups):
         vs = values[np.array(groups) == g]
         assert got[g].n == len(vs)
@@ -110,16 +109,22 @@ def test_snapshot_folds_are_idempotent_and_order_free(spark):
     assert key(ab.collect()) == key(ba.collect()) == key(again.collect()) == key(full.collect())
 
 
-def test_choose_slice_narrows_for_a_hot_key(spark, rows):
-    from claimwise.operators.trailing import choose_slice
+def test_trailing_sums_stay_linear_for_a_hot_key(spark):
+    # One key with 200,000 rows a millisecond apart, all within one slice.
+    n = 200_000
+    hot = spark.range(n, numPartitions=4).select(
+        "id", F.lit("k").alias("k"), F.timestamp_micros(F.lit(1_800_000_000_000_000) + F.col("id") * 1_000).alias("ts"))
+    out = trailing_sums(hot, "k", "ts", {"n": F.lit(1).cast("long")}, 60 * 1_000_000, 60 * 1_000_000)
+    # A minute holds the row itself and up to 59,999 before it.
+    wrong = out.where(F.col("n") != F.least(F.col("id") + 1, F.lit(60_000))).count()
+    assert out.count() == n and wrong == 0
 
+
+def test_slice_width_does_not_change_trailing_sums(spark, rows):
     length = 30 * 60_000_000
-    assert choose_slice(rows, ["k"], "ts", length) == length
-    narrow = choose_slice(rows, ["k"], "ts", length, max_rows_per_slice=5)
-    assert narrow < length and length % narrow == 0
-    got = trailing_sums(rows, "k", "ts", {"n": F.lit(1).cast("long")}, length, narrow)
-    want = trailing_sums(rows, "k", "ts", {"n": F.lit(1).cast("long")}, length)
-    assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())
+    one = {"n": F.lit(1).cast("long")}
+    got = [sorted(trailing_sums(rows, "k", "ts", one, length, length // d).select("id", "n").collect()) for d in (1, 6)]
+    assert got[0] == got[1]
 
 
 def test_approximate_latency_percentiles_stay_within_rank_bound(spark):
