@@ -4,7 +4,7 @@ A record is
 
     length   uint64, bytes of data
     check    uint32, masked CRC-32 of the eight length bytes
-    data     int64 document id, then one uint32 per token id
+    data     int64 document id, uint8 bytes per id (2 or 4), then the token ids
     check    uint32, masked CRC-32 of data
     newline
 
@@ -16,6 +16,7 @@ any order.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -30,11 +31,19 @@ from claimwise.llm.blobs import read_blobs, write_blobs
 from claimwise.session import materialize
 
 END = "\n"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 SLICE_CHARS = 2_000_000
 # str.split() breaks at these, the tokenizer does not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
+_PARTS = re.compile(r"[^\W\d_]+|\d|[\W_]+")
+_FULL_PATH = frozenset("'\N{SUPERSCRIPT ONE}\N{SUPERSCRIPT TWO}\N{SUPERSCRIPT THREE}\N{VULGAR FRACTION ONE QUARTER}"
+                       "\N{VULGAR FRACTION ONE HALF}\N{VULGAR FRACTION THREE QUARTERS}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}")
+_LATIN_END = "\N{LATIN SMALL LETTER TURNED A}"
+# Byte-level vocabularies write bytes without a printable sign as letters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
+
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -48,6 +57,7 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 65_536 else 4
         self.known: dict[str, bytes] = {}
 
     @classmethod
@@ -57,19 +67,43 @@ class WordEncoder:
             _encoders[key] = cls(definition)
         return _encoders[key]
 
+    def _pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [self._pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words.
+
+        A word of Latin letters, digits and signs falls into the pre-tokens that
+        ``_PARTS`` finds, which the merges alone encode; everything else takes the
+        tokenizer's full path.
+        """
+        known, other = self.known, []
+        for word in words:
+            if max(word) >= _LATIN_END or not _FULL_PATH.isdisjoint(word):
+                other.append(word)
+                continue
+            parts = _PARTS.findall(word)
+            for part in parts:
+                if part not in known:
+                    spelled = part.lower().encode().decode("latin-1").translate(_BYTE_LETTERS)
+                    known[part] = self._pack([t.id for t in self.tokenizer.model.tokenize(spelled)])
+            if len(parts) > 1:
+                known[word] = b"".join(map(known.__getitem__, parts))
+        for at in range(0, len(other), 10_000):
+            part = other[at:at + 10_000]
+            known.update(zip(part, self._ids(part)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
+        """Ids of each text as little-endian unsigned integers of ``width`` bytes."""
         words = [None if any(c in t for c in _NOT_SPACE) else t.split() for t in texts]
         fresh = list(set().union(*filter(None, words)).difference(self.known))
         if len(self.known) + len(fresh) > CACHED_WORDS:
             self.known = {}
             fresh = list(set().union(*filter(None, words)))
-        for at in range(0, len(fresh), 10_000):
-            part = fresh[at:at + 10_000]
-            self.known.update(zip(part, self._ids(part)))
+        self._learn(fresh)
         get = self.known.__getitem__
         return [self._ids([t])[0] if w is None else b"".join(map(get, w)) for t, w in zip(texts, words)]
 
@@ -104,10 +138,10 @@ def write_records(docs: DataFrame, path: str, definition: str, end_id: int = 1)
     document ends with ``end_id``.  Files cover successive ranges of ids.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(definition)
-    ending = struct.pack("<I", end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.shared(vocabulary.value)
+        ending = end_id.to_bytes(encoder.width, "little")
         for batch in batches:
             ids, texts, held = [], [], 0
             for i in range(batch.num_rows):
@@ -115,13 +149,14 @@ def write_records(docs: DataFrame, path: str, definition: str, end_id: int = 1)
                 texts.append(batch.column(1)[i].as_py() or "")
                 held += len(texts[-1])
                 if held >= SLICE_CHARS or i == batch.num_rows - 1:
-                    data = [struct.pack("<q", d) + e + ending for d, e in zip(ids, encoder.encode(texts))]
-                    yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(map(frame, data), pa.binary())],
-                                                     names=["doc_id", "blob"])
+                    data = [struct.pack("<qB", d, encoder.width) + e + ending for d, e in zip(ids, encoder.encode(texts))]
+                    yield pa.RecordBatch.from_arrays([pa.array(map(frame, data), pa.binary())], names=["blob"])
                     ids, texts, held = [], [], 0
 
-    records = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, blob binary")
-    write_blobs(records.repartitionByRange("doc_id").sortWithinPartitions("doc_id"), path, END)
+    # Texts are put in order first: finding the ranges reads the rows twice, and
+    # encoding them twice would cost far more.
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    write_blobs(ordered.mapInArrow(encode, "blob binary"), path, END)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -135,8 +170,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             for file, content in zip(batch.column(0), batch.column(1)):
                 rows, before = [], 0
                 for offset, data in frames(content.as_py()):
-                    rows.append((offset, len(data), struct.unpack_from("<q", data)[0], data[8:], before))
-                    before += (len(data) - 8) // 4
+                    doc_id, width = struct.unpack_from("<qB", data)
+                    ids = np.frombuffer(data, f"<u{width}", offset=9).astype("<u4")
+                    rows.append((offset, len(data), doc_id, ids.tobytes(), before))
+                    before += len(ids)
                     if len(rows) == 2_000:
                         yield _records(file.as_py(), rows)
                         rows = []
