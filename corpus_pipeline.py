@@ -17,9 +17,12 @@ from claimwise.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised; text without letters, or like no known language, goes."""
+    """Documents in a language; null texts and those without a letter go.
+
+    A low score alone drops nothing: short and mixed-language texts score low too.
+    """
     model = language.fit(docs)
-    known = language.identify(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.4))
+    known = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
     return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
 
 
