@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 _SPACE = r"\s\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p{N}]+"
            r"|[" + _SPACE + r"]+(?![^" + _SPACE + r"])|[" + _SPACE + r"]+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 _encoders: dict[int, RankEncoder] = {}
 
@@ -39,7 +40,7 @@ class RankEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     @classmethod
     def shared(cls, key: int, ranks: dict[bytes, int]) -> RankEncoder:
@@ -79,14 +80,15 @@ class RankEncoder:
             at = after[at]
         return ids
 
-    def encode(self, words: list[str]) -> list[list[int]]:
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as 32-bit integers, packed to keep the memory small."""
         if len(self.known) > CACHED_WORDS:
             self.known = {}
         out = []
         for word in words:
             ids = self.known.get(word)
             if ids is None:
-                ids = self.known[word] = self.merge(word.encode("utf-8", "replace"))
+                ids = self.known[word] = array("i", self.merge(word.encode("utf-8", "replace"))).tobytes()
             out.append(ids)
         return out
 
@@ -105,7 +107,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
             words = batch.column(1)
             distinct = words.flatten().dictionary_encode()
             encoded = encoder.encode(distinct.dictionary.to_pylist())
-            ids = pa.array(encoded, pa.list_(pa.int32()))
+            ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32) // 4
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), np.int32)))
             taken = pc.take(ids, distinct.indices)
             # Word boundaries of each document become boundaries of its ids.
             ends = taken.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()]
