@@ -31,7 +31,7 @@ from claimwise.llm.blobs import read_blobs, write_blobs
 from claimwise.session import materialize
 
 END = "\n"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 450_000
 SLICE_CHARS = 2_000_000
 # str.split() breaks at these, the tokenizer does not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
