@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Text that holds a plain decimal number, optionally signed, with an optional
 # fraction and exponent; no NaN or Infinity words.
@@ -15,6 +16,36 @@ DECIMAL_TEXT_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 INTEGER_TEXT_PATTERN = r"^\s*[+-]?\d+\s*$"
 
 
+# JSON as its standard has it, without single quotes and NaN literals.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_strict_json(text: Column) -> Column:
+    """Whether the whole text is one JSON value; false for null.
+
+    Spark's parser stops after the first value and ignores what follows.  So the
+    text is parsed as the first element of an array, with a hash of the text as
+    the second: the hash is found there only if the text is a single value.
+    """
+    end = F.xxhash64(text).cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), "array<string>", STRICT_JSON)
+    return F.coalesce(F.get(elements, F.lit(1)) == end, F.lit(False))
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of ``schema`` from a text that is exactly one JSON object, else null.
+
+    A field of the wrong JSON type is null and leaves the others intact.  The end
+    of the text is checked as in ``is_strict_json``, in the same parse: the filter
+    refers to the parsed array once.  The struct has one more field, ``_end``.
+    """
+    end = F.xxhash64(text).cast("string")
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.StringType())]))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":"'), end, F.lit('"}]')), marked, STRICT_JSON)
+    whole = F.filter(F.array(elements), lambda e: F.get(e, F.lit(1))["_end"] == end)
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
+
+
 def utf8_text(payload: Column | str) -> Column:
     """Bytes as text when they are valid UTF-8, else null."""
     b = F.col(payload) if isinstance(payload, str) else payload

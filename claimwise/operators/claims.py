@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwise import schemas
-from claimwise.functions.jsonfields import expand_parsed, utf8_text
+from claimwise.functions.jsonfields import expand_parsed, parse_object, utf8_text
 from claimwise.functions.timecols import parse_iso_timestamp
 
 # Risk signals of the labelling rule and the number that must hold.
@@ -22,12 +22,13 @@ def parse_claims(messages: DataFrame) -> DataFrame:
     One row per message, repeated deliveries included.  The value is read as
     UTF-8 and parsed as one JSON object with the declared schema: unknown keys
     are ignored, a field of the wrong JSON type becomes null without touching
-    the other fields, and a value that is null, not UTF-8, not JSON or not an
-    object gives a row of nulls.  Text fields keep their text exactly; a JSON
-    number in a text field becomes its JSON text.
+    the other fields, and a value that is null, not UTF-8, not strict JSON (text
+    after the object, single quotes and bare NaN included) or not an object gives
+    a row of nulls.  Text fields keep their text exactly; a JSON number in a text
+    field becomes its JSON text.
     """
-    parsed = F.from_json(utf8_text("value"), schemas.CLAIM_JSON)
-    return expand_parsed(messages.select(parsed.alias("j")), "j")
+    parsed = parse_object(utf8_text("value"), schemas.CLAIM_JSON)
+    return expand_parsed(messages.select(parsed.alias("j")), "j").select(*schemas.BRONZE_COLUMNS)
 
 
 def with_claim_features(claims: DataFrame) -> DataFrame:

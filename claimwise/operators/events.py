@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwise import schemas
-from claimwise.functions.jsonfields import decimal_text_to_double, expand_parsed, json_value_type, utf8_text
-from claimwise.functions.timecols import parse_iso_timestamp, truncate_to_millis
+from claimwise.functions.jsonfields import decimal_text_to_double, expand_parsed, is_strict_json, json_value_type, utf8_text
+from claimwise.functions.timecols import parse_iso_timestamp, truncate_to_millis, utc_day
 
 DECISIONS_TOPIC = "claims.decisions"
 OUTCOMES_TOPIC = "claims.outcomes"
@@ -23,18 +23,17 @@ def rejection_reason(value: Column) -> Column:
     """Why a payload cannot become an event row, or null when it can.
 
     ``empty`` for a null or zero-length payload, ``bad_json`` for bytes that
-    are not UTF-8 or text that is not JSON, ``empty_object`` for ``{}`` and
-    ``not_object`` for any other JSON value.  An object whose fields are all
-    null is kept.
+    are not UTF-8 or text that is not exactly one JSON value, ``empty_object``
+    for ``{}`` and ``not_object`` for any other JSON value.  An object whose
+    fields are all null is kept.
     """
     text = utf8_text(value)
     n_keys = F.size(F.json_object_keys(text))
     return (F.when(value.isNull() | (F.length(value) == 0), F.lit("empty"))
-            .when(text.isNull(), F.lit("bad_json"))
+            .when(~is_strict_json(text), F.lit("bad_json"))
             .when(n_keys > 0, F.lit(None).cast("string"))
             .when(n_keys == 0, F.lit("empty_object"))
-            .when(F.try_parse_json(text).isNotNull(), F.lit("not_object"))
-            .otherwise(F.lit("bad_json")))
+            .otherwise(F.lit("not_object")))
 
 
 def drop_broken_events(messages: DataFrame) -> DataFrame:
@@ -199,11 +198,10 @@ def write_event_tables(decisions: DataFrame, outcomes: DataFrame, decisions_path
                        outcomes_path: str) -> None:
     """Append typed decision and outcome rows in batch, partitioned by the UTC
     date of ``ts`` and sorted by (claim_id, ts) within each file, so readers
-    that look up claims or time ranges skip row groups by their statistics."""
-    from claimwise.functions.timecols import utc_day
-
+    that look up claims or time ranges skip row groups by their statistics.
+    Rebalancing gathers a date's rows but splits a large date over several tasks."""
     for rows, path in ((decision_event_rows(decisions), decisions_path),
                        (outcome_event_rows(outcomes), outcomes_path)):
-        (rows.withColumn("date", utc_day("ts")).repartition("date")
+        (rows.withColumn("date", utc_day("ts")).hint("rebalance", "date")
          .sortWithinPartitions("claim_id", "ts")
          .write.mode("append").partitionBy("date").parquet(path))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimwise import schemas
 from claimwise.functions.decisions import FALLBACK_MODEL_URI, STANDARD_POLICY, DecisionPolicy, fallback_risk
-from claimwise.functions.jsonfields import DECIMAL_TEXT_PATTERN, INTEGER_TEXT_PATTERN, expand_parsed
+from claimwise.functions.jsonfields import DECIMAL_TEXT_PATTERN, INTEGER_TEXT_PATTERN, expand_parsed, is_strict_json
 from claimwise.functions.timecols import MICROS_PER_HOUR, utc_day
 from claimwise.operators import feature_store as fs
 
@@ -27,10 +27,6 @@ def _is_number_type(t: Column) -> Column:
     return t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL")
 
 
-def _has_non_finite(body: Column, field: str) -> Column:
-    return body.rlike(rf'"{field}"\s*:\s*-?(NaN|Infinity)\s*[,}}]')
-
-
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Check every request body, apply defaults and give rejected requests a reason.
 
@@ -45,12 +41,13 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     body = F.col("body")
     as_map = F.from_json(body, "map<string,string>")
     fields = F.from_json(body, schemas.REQUEST_JSON)
-    variant = F.try_parse_json(F.regexp_replace(body, NON_FINITE_LITERAL, "null"))
+    # For the type checks any fraction can stand for a non-finite number.
+    standard = F.regexp_replace(body, NON_FINITE_LITERAL, "0.5")
+    variant = F.try_parse_json(standard)
     parsed = expand_parsed(requests.select("request_id", "received_at", F.struct(
-        as_map.isNotNull().alias("_object"), fields.alias("j"),
+        (is_strict_json(standard) & as_map.isNotNull()).alias("_object"), fields.alias("j"),
         *[_json_type(variant, f).alias(f"_t_{f}") for f in ID_FIELDS + ["claim_amount", "channel",
-                                                                         "attachments_count"]],
-        _has_non_finite(body, "claim_amount").alias("_amount_non_finite")).alias("p")),
+                                                                         "attachments_count"]]).alias("p")),
         "p", keep=["request_id", "received_at"])
 
     ids_ok = F.lit(True)
@@ -62,7 +59,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
               .when(t_amount == F.lit("STRING"),
                     F.when(raw_amount.rlike(DECIMAL_TEXT_PATTERN), F.trim(raw_amount).try_cast("double"))))
     amount_ok = (amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
-                 & (amount > F.lit(-1.0)) & ~F.col("_amount_non_finite"))
+                 & (amount > F.lit(-1.0)))
     t_channel = F.col("_t_channel")
     channel_missing = t_channel.isNull() | (t_channel == F.lit("VOID"))
     channel = F.when(channel_missing, F.lit(DEFAULT_CHANNEL)).when(t_channel == F.lit("STRING"),
@@ -111,26 +108,24 @@ def lookup_features(valid: DataFrame, views: DataFrame) -> DataFrame:
     [H - 120 min, H) for H the request's hour, dropped when older than the
     one-hour TTL at the request time.
 
-    Each snapshot row is the newest row before H, so the lookup is an as-of
-    join at H (exclusive) with the TTL as the lookback; no row at or after H
-    is ever used.
+    Within the TTL only the hour before H can hold that row.  So each view is
+    reduced to its newest row per entity and hour, combined before the shuffle,
+    and joined on both.
     """
-    hour_start_us = F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_HOUR)).cast("long") * F.lit(
-        MICROS_PER_HOUR)
-    rows = valid.withColumn("_asof", F.timestamp_micros(hour_start_us - F.lit(1)))
+    def hour(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / F.lit(MICROS_PER_HOUR)).cast("long")
+
     ttl_start = F.unix_micros("received_at") - F.lit(fs.TTL_MICROS)
-    out = rows
+    out = valid.withColumn("_hour", hour("received_at") - 1)
     for view in (fs.VIEWS[fs.MEMBER_VIEW], fs.VIEWS[fs.PROVIDER_VIEW]):
-        right = fs.view_rows(views, view.name).select(
-            "entity_id", "event_ts", "claim_id", *[stored for _, stored, _ in view.fields])
-        prefix = f"_{view.name}_"
-        out = fs.as_of_join(out, view.entity, F.col("_asof"), right, "entity_id",
-                            fs.TTL_MICROS, prefix)
-        alive = F.unix_micros(F.col(prefix + "event_ts")) >= ttl_start
-        for feature, stored, dtype in view.fields:
-            out = out.withColumn(feature, F.when(alive, F.col(prefix + stored)).cast(dtype))
-        out = out.drop(*[c for c in out.columns if c.startswith(prefix)])
-    return out.drop("_asof")
+        newest = (fs.view_rows(views, view.name)
+                  .groupBy(F.col("entity_id").alias(view.entity), hour("event_ts").alias("_hour"))
+                  .agg(F.max(F.struct("event_ts", "claim_id", *[stored for _, stored, _ in view.fields])).alias("_newest")))
+        alive = F.unix_micros("_newest.event_ts") >= ttl_start
+        out = out.join(newest, [view.entity, "_hour"], "left").select(
+            "*", *[F.when(alive, F.col(f"_newest.{stored}")).cast(dtype).alias(feature)
+                   for feature, stored, dtype in view.fields]).drop("_newest")
+    return out.drop("_hour")
 
 
 MEMBER_LOOKUP = ["member_claim_count_30m", "member_claim_amount_sum_30m", "member_claim_amount_avg_30m"]

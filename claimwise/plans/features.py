@@ -59,12 +59,13 @@ def refresh_deltas(spark: SparkSession, root: str, refreshes: tuple[str, str]) -
 
     A version is identified by ``refresh_ts``; versions are stored in one
     folder per refresh day, so reading the snapshot as of hour h prunes to the
-    days up to h and filters ``refresh_ts <= h``.
+    days up to h and filters ``refresh_ts <= h``.  A large day is split over
+    several tasks.
     """
     path = run_dir(spark, "hourly-deltas")
     deltas = fs.hourly_deltas(views(spark, root), *[utc_timestamp_literal(t) for t in refreshes])
     (deltas.withColumn("refresh_date", utc_day("refresh_ts"))
-     .repartition("refresh_date").sortWithinPartitions("refresh_ts")
+     .hint("rebalance", "refresh_date").sortWithinPartitions("refresh_date", "refresh_ts")
      .write.partitionBy("refresh_date").parquet(path))
     return spark.read.parquet(path)
 
@@ -81,9 +82,17 @@ def hourly_materialization_replay(spark: SparkSession, root: str) -> DataFrame:
     return fs.compact(refresh_deltas(spark, root, REPLAY_REFRESHES))
 
 
+def publish_online_features(spark: SparkSession, root: str) -> SnapshotStore:
+    """A new store whose newest version is the snapshot after the hourly refreshes
+    up to 2026-02-20 06:00."""
+    store = SnapshotStore(spark, run_dir(spark, "online-features"))
+    store.write(fs.compact(refresh_deltas(spark, root, ONLINE_REFRESHES)))
+    return store
+
+
 def materialize_online_features(spark: SparkSession, root: str) -> DataFrame:
-    """The online snapshot after the hourly refreshes up to 2026-02-20 06:00."""
-    return fs.compact(refresh_deltas(spark, root, ONLINE_REFRESHES))
+    """The online snapshot as readers see it: the newest complete version."""
+    return publish_online_features(spark, root).read()
 
 
 def checked_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -186,8 +195,7 @@ def online_features(store: SnapshotStore, entity_rows: DataFrame, refs: list[str
 def online_feature_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Member and provider features of every valid request from the newest complete
     snapshot version, as the scoring service's online lookup reads them."""
-    store = SnapshotStore(spark, run_dir(spark, "online-features"))
-    store.write(materialize_online_features(spark, root))
+    store = publish_online_features(spark, root)
     names = [(view, feature) for view, features in ((fs.MEMBER_VIEW, rq.MEMBER_LOOKUP), (fs.PROVIDER_VIEW, rq.PROVIDER_LOOKUP))
              for feature in features]
     requests = rq.valid_requests(checked_requests(spark, root)).select("request_id", "member_id", "provider_id", "policy_id")

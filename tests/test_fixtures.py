@@ -154,6 +154,21 @@ def test_claim_parsing_keeps_rows_and_partial_fields(spark):
     assert all(v is None for r in out[2:] for v in r)
 
 
+# Made-up payloads that a lenient parser would accept.
+NOT_QUITE_JSON = ['{"claim_id":"a"} junk', '{"claim_id":"a"}{"claim_id":"b"}', "{'claim_id':'a'}",
+                  '{"claim_id":"a","claim_amount":NaN}', '{"claim_id":"a"},{"claim_id":"b"}', '{"claim_id":"a"}]']
+
+
+def test_payloads_must_be_exactly_one_json_value(spark):
+    from claimwise.operators.claims import parse_claims
+
+    msgs = _outcome_messages(spark, NOT_QUITE_JSON + ["[1] junk", ' {"claim_id":"a","claim_amount":"NaN"}\n'])
+    reasons = [r.reason for r in events.drop_broken_events(msgs).orderBy("offset").collect()]
+    assert reasons == ["bad_json"] * 7 + [None]
+    parsed = [(r.claim_id, r.claim_amount) for r in parse_claims(msgs).collect()]
+    assert len(parsed) == 8 and parsed.count((None, None)) == 7 and ("a", None) in parsed
+
+
 @pytest.mark.parametrize("text,expected", [
     ("2026-02-20T11:38:02-05:00", dt.datetime(2026, 2, 20, 16, 38, 2)),
     ("2026-02-20 11:38:02.5Z", dt.datetime(2026, 2, 20, 11, 38, 2, 500000)),
@@ -182,6 +197,10 @@ def test_request_validation_reasons(spark):
         (11, json.dumps({**good, "channel": 3})),
         (12, json.dumps({**good, "attachments_count": 1.5})),
         (13, json.dumps({**good, "provider_id": None})),
+        (14, json.dumps(good) + " junk"), (15, json.dumps(good).replace('"', "'")),
+        (16, json.dumps({**good, "channel": float("nan")})),
+        (17, json.dumps({**good, "attachments_count": float("-inf")})),
+        *[(18 + i, json.dumps({k: v for k, v in good.items() if k != absent})) for i, absent in enumerate(rq.ID_FIELDS)],
     ]
     df = spark.createDataFrame([(i, dt.datetime(2026, 2, 1, tzinfo=UTC), b) for i, b in bodies],
                                "request_id bigint, received_at timestamp, body string")
@@ -189,7 +208,9 @@ def test_request_validation_reasons(spark):
     assert got[1].reject_reason is None and got[1].channel == "api" and got[1].attachments_count == 0
     assert (got[2].claim_amount, got[2].attachments_count, got[2].channel) == (12.5, 2, "web")
     expected = {3: "bad_json", 4: "bad_json", 5: "bad_json", 6: "bad_json", 7: "missing_id", 8: "bad_amount",
-                9: "bad_amount", 10: "bad_amount", 11: "bad_channel", 12: "bad_attachments", 13: "missing_id"}
+                9: "bad_amount", 10: "bad_amount", 11: "bad_channel", 12: "bad_attachments", 13: "missing_id",
+                14: "bad_json", 15: "bad_json", 16: "bad_channel", 17: "bad_attachments",
+                18: "missing_id", 19: "missing_id", 20: "missing_id", 21: "missing_id"}
     for i, reason in expected.items():
         assert got[i].reject_reason == reason, i
         assert got[i].claim_id is None
