@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from claimwise import schemas
 from claimwise.functions.decisions import STANDARD_POLICY, DecisionPolicy
-from claimwise.functions.timecols import hour_start, utc_day
+from claimwise.functions.jsonfields import parse_object, utf8_text
+from claimwise.functions.timecols import hour_start, parse_iso_timestamp, utc_day
 from claimwise.operators import claims, events, windows
 from claimwise.operators import requests as rq
 
@@ -124,11 +125,33 @@ def start_gold_stream(messages: DataFrame, gold_path: str, checkpoint: str,
     return _start(gold_stream(messages), gold_path, checkpoint, trigger, name="gold")
 
 
+def start_late_claim_count(messages: DataFrame, checkpoint: str, trigger: dict | None = None,
+                           watermark: str = WATERMARK) -> StreamingQuery:
+    """Find the claims that come too late for a sliding window they belong to.
+
+    A claim's earliest window ends together with the five-minute slot that holds
+    the claim.  Grouping single messages by that slot keeps one row per claim, so
+    ``numRowsDroppedByWatermark`` counts claims; that of the window aggregates
+    counts rows that are already partly aggregated.
+    """
+    submitted = parse_object(utf8_text("value"), schemas.CLAIM_JSON)["submit_ts"]
+    slots = (messages.select("topic", "partition", "offset", submitted.alias("submit_ts"))
+             .select("topic", "partition", "offset", parse_iso_timestamp("submit_ts").alias("event_ts"))
+             .withWatermark("event_ts", watermark)
+             .groupBy("topic", "partition", "offset", F.window("event_ts", "5 minutes")).count())
+    return (slots.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).queryName("late_claims").start())
+
+
 class DropCounter(StreamingQueryListener):
-    """Adds up input rows and rows dropped by the watermark per query name."""
+    """Adds up input rows and rows dropped by the watermark per query name.
+
+    ``ended`` is set once a query has ended and all its progress is counted.
+    """
 
     def __init__(self):
         self._lock = threading.Lock()
+        self.ended = threading.Event()
         self.totals: dict[str, dict[str, int]] = {}
 
     def onQueryStarted(self, event):
@@ -147,7 +170,7 @@ class DropCounter(StreamingQueryListener):
         pass
 
     def onQueryTerminated(self, event):
-        pass
+        self.ended.set()
 
 
 def score_batch(spark: SparkSession, batch: DataFrame, views: DataFrame, model, model_uri: str | None,

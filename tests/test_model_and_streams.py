@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import time
 
 import support
 from pyspark.sql import functions as F
@@ -74,6 +75,25 @@ def test_stream_scoring_equals_batch_except_latency(spark):
     support.assert_same_rows(got, want)
 
 
+def test_late_claims_are_counted_once_each(spark):
+    # Made-up claims in four deliveries; two of the last come an hour late.  A batch
+    # judges lateness by the watermark of the batch before it, hence the third.
+    deliveries = [["12:00:00", "12:02:00"], ["13:00:00", "13:01:00"], ["13:00:30"], ["12:01:00", "12:01:30", "12:58:00", "13:02:00"]]
+    folder, offset = tempfile.mkdtemp(prefix="late-"), 0
+    for times in deliveries:
+        rows = []
+        for t in times:
+            rows.append((f'{{"claim_id":"c{offset}","member_id":"m","submit_ts":"2026-02-01T{t}Z"}}'.encode(), offset))
+            offset += 1
+        (spark.createDataFrame(rows, "value binary, offset bigint")
+         .selectExpr("cast(null as binary) as key", "value", "'claims' as topic", "0 as partition", "offset",
+                     "timestamp'2026-02-01 14:00:00' as timestamp")
+         .coalesce(1).write.mode("append").parquet(folder))
+        time.sleep(1.1)  # files are read in order of their modification time
+    report, = sj.count_late_claims(spark, folder, "*.parquet", tempfile.mkdtemp(prefix="late-out-"), 1).collect()
+    assert (report.input_rows, report.dropped_claims) == (9, 2)
+
+
 def test_hourly_versions_read_as_of(spark):
     from claimwise.plans import features
 
