@@ -81,8 +81,6 @@ def expand_parsed(df, struct_col: str, keep: list[str] | None = None):
     spread over tasks.  Predicates on a generator's output stay above the
     generator, so the fields are expanded through a one-element ``inline``.
     """
-    from pyspark.sql import functions as F
-
     keep = keep or []
     fields = F.struct(*[F.col(c) for c in keep], F.col(f"{struct_col}.*"))
     return df.select(F.inline(F.array(fields)))

@@ -20,10 +20,10 @@ def _window_spec(length_minutes: int, slide_minutes: int) -> tuple[str, str]:
     return f"{length_minutes} minutes", f"{slide_minutes} minutes"
 
 
-def window_agg(claims: DataFrame, key: str, prefix: str, with_sum: bool,
-               length_minutes: int = WINDOW_LENGTH_MINUTES,
-               slide_minutes: int = WINDOW_SLIDE_MINUTES) -> DataFrame:
-    """Per key and sliding window: row count, and sum and mean of non-null amounts.
+def grouped_by_window(claims: DataFrame, key: str, prefix: str, with_sum: bool,
+                      length_minutes: int = WINDOW_LENGTH_MINUTES,
+                      slide_minutes: int = WINDOW_SLIDE_MINUTES) -> DataFrame:
+    """Per key and ``window`` (a struct): row count, and sum and mean of non-null amounts.
 
     Rows need a non-null key and event time.  Spark expands each row into its
     windows and aggregates partially before the shuffle, so the shuffle moves
@@ -37,15 +37,18 @@ def window_agg(claims: DataFrame, key: str, prefix: str, with_sum: bool,
     if with_sum:
         aggs.append(F.sum(amount).alias(f"{prefix}_claim_amount_sum_{suffix}"))
     aggs.append(F.avg(amount).alias(f"{prefix}_claim_amount_avg_{suffix}"))
-    names = [f"{prefix}_claim_count_{suffix}"] + (
-        [f"{prefix}_claim_amount_sum_{suffix}"] if with_sum else []) + [f"{prefix}_claim_amount_avg_{suffix}"]
     rows = claims.where(F.col(key).isNotNull() & F.col("event_ts").isNotNull())
-    agg = rows.groupBy(F.col(key), F.window("event_ts", length, slide).alias("window")).agg(*aggs)
+    return rows.groupBy(F.col(key), F.window("event_ts", length, slide).alias("window")).agg(*aggs)
+
+
+def window_agg(claims: DataFrame, key: str, prefix: str, with_sum: bool, **kw) -> DataFrame:
+    """``grouped_by_window`` with the window as ``window_start`` and ``window_end``."""
+    agg = grouped_by_window(claims, key, prefix, with_sum, **kw)
     return agg.select(
         key,
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
-        *names,
+        *[c for c in agg.columns if c not in (key, "window")],
     )
 
 

@@ -30,11 +30,6 @@ def gold(spark: SparkSession, root: str) -> DataFrame:
     return trailing_features(featured_claims_once(spark, root))
 
 
-def validate_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Every score request checked, defaults applied, rejected ones with a reason."""
-    return feature_jobs.checked_requests(spark, root)
-
-
 def score_features(looked_up: DataFrame) -> DataFrame:
     """Model inputs of each looked-up request; missing features count as 0."""
     filled = rq.request_claim_features(looked_up)
@@ -60,7 +55,8 @@ def run_scoring(spark: SparkSession, requests: DataFrame, views: DataFrame, mode
     up features from the hourly snapshots, loads the newest model once (the
     fallback formula only when the store is empty), decides, and writes the
     inference log partitioned by date and one decision message per scored
-    request.  Runs into one folder add to its tables.  Latency is the batch's scoring time divided by its requests.
+    request.  Runs into one folder add to its tables.  Latency is the batch's
+    scoring time divided by its requests.
     """
     checked = rq.validate_requests(requests)
     paths = {name: f"{out_root}/{name}" for name in

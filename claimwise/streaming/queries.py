@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from claimwise import schemas
 from claimwise.functions.decisions import STANDARD_POLICY, DecisionPolicy
 from claimwise.functions.jsonfields import parse_object, utf8_text
-from claimwise.functions.timecols import hour_start, parse_iso_timestamp, utc_day
+from claimwise.functions.timecols import MICROS_PER_HOUR, hour_start, parse_iso_timestamp, utc_day
 from claimwise.operators import claims, events, windows
 from claimwise.operators import requests as rq
 
@@ -92,17 +92,6 @@ def start_window_aggregates(messages: DataFrame, member_path: str, provider_path
     ]
 
 
-def _window_agg_keep_window(stream: DataFrame, key: str, prefix: str, with_sum: bool) -> DataFrame:
-    amount = F.col("claim_amount")
-    aggs = [F.count(F.lit(1)).alias(f"{prefix}_claim_count_30m")]
-    if with_sum:
-        aggs.append(F.sum(amount).alias(f"{prefix}_claim_amount_sum_30m"))
-    aggs.append(F.avg(amount).alias(f"{prefix}_claim_amount_avg_30m"))
-    return (stream.where(F.col(key).isNotNull())
-            .groupBy(F.col(key), F.window("event_ts", "30 minutes", "5 minutes").alias("window"))
-            .agg(*aggs))
-
-
 def gold_stream(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Streaming gold: each claim joined to the member and provider aggregates
     of the earliest sliding window containing it (at most five minutes of
@@ -113,8 +102,8 @@ def gold_stream(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     rows = (stream.select("*", F.window("event_ts", "30 minutes", "5 minutes").alias("window"))
             .where(F.col("window.end") <= F.col("event_ts") + F.expr("INTERVAL 5 MINUTES"))
             .withColumn("event_ts", F.timestamp_micros(F.unix_micros("event_ts"))))
-    member = _window_agg_keep_window(stream, "member_id", "member", True)
-    provider = _window_agg_keep_window(stream, "provider_id", "provider", False)
+    member = windows.grouped_by_window(stream, "member_id", "member", with_sum=True)
+    provider = windows.grouped_by_window(stream, "provider_id", "provider", with_sum=False)
     joined = (rows.join(member, ["member_id", "window"], "left")
               .join(provider, ["provider_id", "window"], "left"))
     return windows.to_gold_columns(joined)
@@ -173,13 +162,26 @@ class DropCounter(StreamingQueryListener):
         self.ended.set()
 
 
+def views_within_reach(views: DataFrame, batch: DataFrame) -> DataFrame:
+    """The feature rows that requests of ``batch`` can look up.
+
+    A lookup takes rows of the hour before the request's.  The bounds are literals
+    that reach the scan, so a batch reads its own hours and not all history.
+    """
+    arrived = batch.agg(F.unix_micros(F.min("received_at")).alias("first"),
+                        F.unix_micros(F.max("received_at")).alias("last")).first()
+    first, last = (F.lit(t).cast("long") for t in arrived)
+    return views.where(F.col("event_ts").between(F.timestamp_micros(first - F.lit(2 * MICROS_PER_HOUR)),
+                                                 F.timestamp_micros(last)))
+
+
 def score_batch(spark: SparkSession, batch: DataFrame, views: DataFrame, model, model_uri: str | None,
                 policy: DecisionPolicy = STANDARD_POLICY) -> DataFrame:
     """Validate, look up features and score one batch of requests."""
     from claimwise.plans.scoring import score_looked_up
 
     valid = rq.valid_requests(rq.validate_requests(batch))
-    return score_looked_up(rq.lookup_features(valid, views), model, model_uri, policy)
+    return score_looked_up(rq.lookup_features(valid, views_within_reach(views, batch)), model, model_uri, policy)
 
 
 def start_stream_scoring(requests: DataFrame, views_root: str, model_root: str, out_root: str,

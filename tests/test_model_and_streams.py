@@ -161,3 +161,19 @@ def test_scored_requests_match_sql_except_latency(spark):
     assert (got["latency_ms"] > 0).all()
     want = support.duck_frame(support.duck(root), scoring.SCORED_REQUESTS_SQL)
     support.assert_same_rows(got.drop(columns=["latency_ms"]), want)
+
+
+def test_gold_stream_reads_the_window_aggregates(spark):
+    # Made-up claims; the last one moves the watermark past the windows of the others.
+    folder = tempfile.mkdtemp(prefix="gold-stream-")
+    for offset, t in enumerate(["12:01:00", "12:03:00", "14:00:00"]):
+        value = f'{{"claim_id":"c{offset}","member_id":"m","provider_id":"p","claim_amount":{offset + 1},"submit_ts":"2026-02-01T{t}Z"}}'
+        (spark.createDataFrame([(value.encode(), offset)], "value binary, offset bigint")
+         .selectExpr("cast(null as binary) as key", "value", "'claims' as topic", "0 as partition", "offset",
+                     "timestamp'2026-02-01 14:00:00' as timestamp")
+         .coalesce(1).write.mode("append").parquet(folder))
+        time.sleep(1.1)
+    gold = sj.run_gold_stream(spark, folder, "*.parquet", tempfile.mkdtemp(prefix="gold-out-"), 1)
+    got = {r.claim_id: (r.member_claim_count_30m, r.member_claim_amount_sum_30m, r.provider_claim_amount_avg_30m)
+           for r in gold.collect()}
+    assert got == {"c0": (2, 3.0, 1.5), "c1": (2, 3.0, 1.5)}
