@@ -54,8 +54,11 @@ def train_dictionary(pages: DataFrame, samples: int = 500, size: int = 65_536, d
     Of each record the first 16 kB count.  Where the pages are too few or too
     short to build one, the samples themselves serve, as raw content.
     """
-    rows = (pages.where("html is not null").select("page_id", "url", F.substring("html", 1, 16_384).alias("html"))
-            .orderBy(F.xxhash64("page_id"), "page_id").limit(samples).collect())
+    # Ids are chosen first: ordering whole rows would send the best of every task to the driver.
+    filled = pages.where("html is not null")
+    chosen = filled.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(samples)
+    rows = (filled.join(chosen, "page_id", "left_semi").select("page_id", "url", F.substring("html", 1, 16_384).alias("html"))
+            .orderBy("page_id").limit(samples).collect())
     records = [record(r.page_id, r.url, r.html.encode("utf-8", "replace"), None, date) for r in rows]
     try:
         return zstandard.train_dictionary(size, records).as_bytes()
