@@ -13,9 +13,11 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Values people put where a secret belongs, most common first: the rank of a
@@ -28,6 +30,9 @@ COMMON_WORDS = (
     "key", "pass", "word", "the", "and", "for", "not", "with", "this", "that", "from", "please", "enter",
     "invalid", "missing", "expired", "forgotten", "reset", "change", "new", "old", "demo", "sample",
 )
+# A word of the corpus is one that so many texts hold, or one text in WORD_SHARE where that is more.
+WORD_TEXTS, WORD_SHARE = 5, 10_000
+WORD_LENGTHS = (3, 30)
 # Runs along these rows, in either direction, are typed without thinking.
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "0123456789")
 
@@ -98,6 +103,29 @@ def guess_cost(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
     return best[n]
 
 
+def corpus_words(docs: DataFrame) -> list[str]:
+    """``COMMON_WORDS``, then the words of ``docs`` by the number of distinct texts that hold them.
+
+    Words are runs of letters, with the hyphens inside them (``well-known``).
+    A word needs ``WORD_TEXTS`` texts, or one in ``WORD_SHARE`` of a large table,
+    which bounds the list whatever the input.  Values in a credential context
+    are not counted, so a secret that was copied often does not become a word.
+    """
+    least = max(WORD_TEXTS, docs.count() // WORD_SHARE)
+    texts = docs.select(F.lower("text").alias("text"))
+    context = _CREDENTIAL.pattern.replace("(?ai:", "(?i:")  # as Java writes it
+    hinted = reduce(or_, (F.contains("text", F.lit(hint)) for hint in _HINTS))
+    prose = F.when(hinted, F.regexp_replace("text", context, " ")).otherwise(F.col("text"))
+    words = F.regexp_extract_all(prose, F.lit(r"\p{L}++(?:-\p{L}++)*+"), F.lit(0))
+    # A text's hash and distinct words take less room in the shuffle than the text, and tell copies as well.
+    lists = texts.select(F.xxhash64("text"), F.array_join(F.array_distinct(words), " ").alias("words")).distinct()
+    counted = (lists.select(F.explode(F.split("words", " ")).alias("word"))
+               .where(F.length("word").between(*WORD_LENGTHS))
+               .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least))
+    ranked = sorted((-n, word) for word, n in counted.collect())
+    return list(dict.fromkeys([*COMMON_WORDS, *(word for _, word in ranked)]))
+
+
 def find_spans(text: str, min_cost: float = 10.0,
                words: Iterable[str] = COMMON_WORDS) -> list[tuple[str, int, int, float | None]]:
     """``(kind, start, end, cost)`` of every secret in ``text``, by start, then kind.

@@ -31,7 +31,9 @@ def _held_out(rest: int, of: int):
 
 def secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets per document: counts by format, all spans, and a digest of the fixed-format ones."""
-    found = _table(spark, root, "documents").select("doc_id", guess_cost.secret_spans("text").alias("found"))
+    docs = _table(spark, root, "documents")
+    spans = guess_cost.secret_spans("text", words=guess_cost.corpus_words(docs))
+    found = docs.select("doc_id", spans.alias("found"))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
