@@ -132,8 +132,8 @@ def find_spans(text: str, min_cost: float = 10.0,
 
     ``assign``, ``access`` and ``hex`` follow fixed formats and carry no cost.
     ``credential`` is a value in a credential context that needs at least
-    ``10 ** min_cost`` guesses and mixes letters with digits or signs; its span
-    is the value alone.  Positions count code points, the end is exclusive.
+    ``10 ** min_cost`` guesses; its span is the value alone.
+    Positions count code points, the end is exclusive.
     """
     spans: list[tuple[str, int, int, float | None]] = []
     lower = text.lower()
@@ -141,7 +141,7 @@ def find_spans(text: str, min_cost: float = 10.0,
         spans += [("assign", m.start(), m.end(), None) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
         for m in _CREDENTIAL.finditer(text):
             value = m[1].rstrip(".!?)")
-            if value.isalpha() or len(value) < 6:
+            if len(value) < 6:
                 continue
             cost = guess_cost(value, words)
             if cost >= min_cost:
