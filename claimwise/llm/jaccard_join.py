@@ -9,7 +9,8 @@ nodes that keep the largest coordinates below them, which rules out whole nodes.
 2. Documents meet where a pair of minimum hashes agrees.  A pair at the
    threshold of 0.75 misses all 16 meetings about twice in a million.
 3. Within a meeting the tree finds the pairs whose bound allows a link.
-4. Surviving pairs are verified on the full sets.
+4. All pairs within the clusters so found are verified on the full sets, and
+   every document's links are counted.
 """
 
 from __future__ import annotations
@@ -121,9 +122,8 @@ class Clusters:
         return self.parent
 
 
-def tree_join(points: np.ndarray, sizes: np.ndarray, percent: int,
-              verify: Callable[[int, int], bool] | None = None) -> Clusters:
-    """Cluster the points whose overlap bound, and ``verify`` if given, allows a link.
+def tree_join(points: np.ndarray, sizes: np.ndarray, percent: int) -> Clusters:
+    """Cluster the points whose overlap bound allows a link.
 
     Points are packed into nodes by size.  Two nodes are opened only if the sum
     of the smaller of their largest coordinates allows a link, and only while
@@ -148,11 +148,41 @@ def tree_join(points: np.ndarray, sizes: np.ndarray, percent: int,
             x, y = np.nonzero(allowed)
             for k in np.argsort(-overlap[x, y] / (sizes[leaf[x]] + sizes[other[y]]), kind="stable"):
                 i, j = leaf[x[k]], other[y[k]]
-                if clusters.root(i) != clusters.root(j) and (verify is None or verify(i, j)):
-                    clusters.join(i, j)
+                clusters.join(i, j)
     return clusters
 
 
+def count_links(sets: list[np.ndarray], copies: np.ndarray, sides: np.ndarray, percent: int) -> tuple[np.ndarray, Clusters]:
+    """For each of the non-empty ``sets`` the ``copies`` of all sets it links with, and the clusters of links.
+
+    Every pair whose sizes allow a link is verified.  Pairs on the same side,
+    other than side 0, are left to another group.
+    """
+    n, clusters = len(sets), Clusters(len(sets))
+    found = np.zeros(n, np.int64)
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[k]) for k in order])
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    names, codes = np.unique(np.concatenate([sets[k] for k in order]), return_inverse=True)
+    held = np.zeros(len(names), np.int32)
+    ends = np.searchsorted(sizes, sizes * 100 // percent, side="right")
+    for k, end in enumerate(ends):
+        if end <= k + 1:
+            continue
+        own, i = codes[starts[k]:starts[k + 1]], order[k]
+        held[own] = 1
+        shared = np.add.reduceat(held[codes[starts[k + 1]:starts[end]]], starts[k + 1:end] - starts[k + 1])
+        held[own] = 0
+        others = order[k + 1:end][may_link(shared, sizes[k], sizes[k + 1:end], percent)]
+        others = others[(sides[i] == 0) | (sides[others] != sides[i])]
+        if len(others):
+            found[i] += copies[others].sum()
+            found[others] += copies[i]
+            for root in np.unique(clusters.roots()[others]):
+                clusters.join(i, root)
+    return found, clusters
+
+
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The runs of equal ``group`` in sorted batches, leaving out single rows."""
     held: list[pa.RecordBatch] = []
@@ -171,78 +201,99 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _cluster_groups(rows: DataFrame, percent: int, exact: bool) -> DataFrame:
-    """Links ``a, b`` that span the clusters within each ``group`` of rows ``doc_id, data``.
+def _cluster_groups(rows: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` that span the clusters of count vectors within each ``group`` of rows ``doc_id, data``."""
+    def cluster(group: pa.Table) -> list[np.ndarray]:
+        ids = group.column("doc_id").to_numpy()
+        points = np.array([np.frombuffer(d.as_py(), np.uint32) for d in group.column("data")], np.int64)
+        roots = tree_join(points, points.sum(axis=1), percent).roots()
+        linked = roots != np.arange(len(ids))
+        return [ids[linked], ids[roots[linked]]]
+
+    return _per_group(rows.select("group", "doc_id", "data"), cluster, ["a", "b"])
 
-    ``data`` holds count vectors, or with ``exact`` whole shingle sets.
+
+def _verify_groups(rows: DataFrame, percent: int) -> DataFrame:
+    """``a, b, n`` for each document ``a`` with links in a ``group`` of rows ``doc_id, side, copies, data``.
+
+    ``n`` counts its links there, and the links ``a, b`` span the clusters.
     """
-    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = [], []
-        for group in _groups(batches):
-            ids = group.column("doc_id").to_numpy()
-            data = [np.frombuffer(d.as_py(), np.uint64 if exact else np.uint32) for d in group.column("data")]
-            points = np.array([count_vector(d) for d in data]) if exact else np.array(data, np.int64)
-            sizes = points.sum(axis=1)
+    def verify(group: pa.Table) -> list[np.ndarray]:
+        ids, side, copies = (group.column(c).to_numpy() for c in ("doc_id", "side", "copies"))
+        sets = [np.frombuffer(d.as_py(), np.uint64) for d in group.column("data")]
+        found, clusters = count_links(sets, copies, side, percent)
+        linked = found > 0
+        return [ids[linked], ids[clusters.roots()[linked]], found[linked]]
 
-            def verify(i: int, j: int) -> bool:
-                shared = len(data[i]) + len(data[j]) - len(np.union1d(data[i], data[j]))
-                return bool(may_link(shared, len(data[i]), len(data[j]), percent))
+    return _per_group(rows.select("group", "doc_id", "side", "copies", "data"), verify, ["a", "b", "n"])
 
-            roots = tree_join(points, sizes, percent, verify if exact else None).roots()
-            linked = roots != np.arange(len(ids))
-            a.append(ids[linked])
-            b.append(ids[roots[linked]])
-            if len(a) >= 5_000:
-                yield _links(a, b)
-                a, b = [], []
-        yield _links(a, b)
 
-    return (rows.select("group", "doc_id", "data").repartition("group").sortWithinPartitions("group")
-            .mapInArrow(cluster, "a long, b long"))
+def _per_group(rows: DataFrame, work: Callable[[pa.Table], list[np.ndarray]], names: list[str]) -> DataFrame:
+    """The columns of whole numbers that ``work`` makes of each ``group`` of more than one row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made: list[list[np.ndarray]] = []
+        for group in _groups(batches):
+            made.append(work(group))
+            if len(made) >= 5_000:
+                yield _joined(made, names)
+                made = []
+        yield _joined(made, names)
+
+    return (rows.repartition("group").sortWithinPartitions("group")
+            .mapInArrow(run, ", ".join(f"{name} long" for name in names)))
 
 
-def _links(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
-    joined = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b)]
-    return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in joined], names=["a", "b"])
+def _joined(made: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
+    columns = [np.concatenate(c) for c in zip(*made)] if made else [np.zeros(0, np.int64) for _ in names]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
 
 def _split_groups(members: DataFrame, key: str) -> DataFrame:
-    """``doc_id, group`` so that all members of a key meet, in tasks of bounded size.
+    """``doc_id, group, side`` so that all members of a key meet, in tasks of bounded size.
 
     A key with more than ``CHUNK`` members is cut into parts, and a group is made
-    for every pair of parts.  Keys with one member are left out.
+    for every part (side 0) and every pair of parts (sides 1 and 2).  Two members
+    meet once on side 0 or on different sides.  Keys with one member are left out.
     """
     counts = members.groupBy(key).agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("parts"), F.count("*").alias("n")).where("n > 1")
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     partners = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))
     return (members.join(counts, key).select("doc_id", F.col(key).alias("_key"), own.alias("_own"), F.explode(partners).alias("_other"))
-            .select("doc_id", F.xxhash64("_key", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("group")))
+            .select("doc_id", F.xxhash64("_key", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("group"),
+                    F.when(F.col("_own") == F.col("_other"), 0).when(F.col("_own") < F.col("_other"), 1).otherwise(2).alias("side")))
 
 
 def link_documents(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+    """``doc_id, n_shingles, component_id, n_links`` for every row of ``docs``.
 
     Documents link when their shingle sets have at least ``percent`` Jaccard
-    similarity; the component is the smallest id reachable by links.  Texts
-    without words link with nothing.  Rows that repeat an id each get a row.
+    similarity; the component is the smallest id reachable by links, and
+    ``n_links`` counts the other documents linked directly.  Texts without words
+    link with nothing.  Rows that repeat an id each get a row.
     """
     found = materialize(sketches(docs))
-    firsts = found.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("first"))
+    firsts = found.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     distinct = found.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     meetings = _split_groups(distinct.select("doc_id", F.explode("keys").alias("key")), "key")
     bounded = meetings.join(distinct.select("doc_id", F.col("counts").alias("data")), "doc_id")
-    candidates = components(_cluster_groups(bounded, percent, exact=False))
+    candidates = components(_cluster_groups(bounded, percent))
 
     suspects = materialize(_split_groups(candidates.withColumnRenamed("node", "doc_id"), "component"))
     texts = docs.join(suspects.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = _shingle_sets(texts).dropDuplicates(["doc_id"])
-    verified = components(_cluster_groups(suspects.join(sets, "doc_id"), percent, exact=True))
+    copies = firsts.select(F.col("first").alias("doc_id"), "copies")
+    sets = _shingle_sets(texts).join(copies, "doc_id").dropDuplicates(["doc_id"])
+    links = materialize(_verify_groups(suspects.join(sets, "doc_id"), percent))
+    linked = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
+    verified = components(links).join(linked, "node")
 
     joined = found.select("doc_id", "n_shingles", "print").join(firsts, "print", "left")
-    first = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    return (joined.select("doc_id", "n_shingles", first.alias("first")).join(verified, F.col("first") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
+    worded = F.col("n_shingles") > 0
+    first = F.when(worded, F.col("first")).otherwise(F.col("doc_id"))
+    n_links = F.when(worded, F.col("copies") - 1 + F.coalesce("n", F.lit(0))).otherwise(0)
+    return (joined.select("doc_id", "n_shingles", "copies", first.alias("first"))
+            .join(verified, F.col("first") == F.col("node"), "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"), n_links.alias("n_links")))
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
