@@ -115,15 +115,17 @@ def train(x: np.ndarray, languages: list[str], y: np.ndarray, steps: int = 400,
 def fit(labelled: DataFrame, per_language: int = 400, sample_chars: int = 1_024) -> Network:
     """Train on ``text, lang`` rows of ``labelled``.
 
-    The sample is bounded: of each language the ``per_language`` rows with the
-    smallest hash of their text, and of each ``sample_chars`` characters from its
+    The sample is bounded: of each language the ``per_language`` distinct texts
+    with the smallest hash, and of each ``sample_chars`` characters from its
     middle.  Rows without a language or a letter are left out.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     start = F.greatest(F.lit(1), F.floor((F.length("text") - sample_chars) / 2)).cast("int")
-    picked = (usable.select("lang", F.xxhash64("text").alias("h"), F.substring("text", start, F.lit(sample_chars)).alias("text"))
-              .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h", "text")))
-              .where(F.col("n") <= per_language).select("lang", "text").orderBy("lang", "n").collect())
+    hashed = usable.select("lang", F.xxhash64("text").alias("h"), F.substring("text", start, F.lit(sample_chars)).alias("text"))
+    chosen = (hashed.select("lang", "h").distinct()
+              .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("n") <= per_language))
+    picked = (hashed.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "n").agg(F.min("text").alias("text"))
+              .orderBy("lang", "n").collect())
     if not picked:
         raise ValueError("no labelled text to learn from")
     languages = sorted({r.lang for r in picked})
