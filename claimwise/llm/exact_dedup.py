@@ -80,6 +80,10 @@ def mark_copies(docs: DataFrame, capacity: int = 1_000_000) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row keeps; columns unchanged."""
-    dropped = mark_copies(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """``docs`` without the rows whose text another row keeps; columns unchanged.
+
+    Ids may repeat or be null: a row goes by its id and text together.
+    """
+    dropped = mark_copies(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text")).distinct()
+    same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == F.col("_text")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")) & same_text, "left_anti")

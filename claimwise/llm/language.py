@@ -8,13 +8,14 @@ Training runs in numpy on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 WINDOW = 256
 WIDTHS = (2, 4)
@@ -137,8 +138,8 @@ def fit(labelled: DataFrame, per_language: int = 400, sample_chars: int = 1_024)
     return train(np.concatenate(x), languages, np.array(y))
 
 
-def identify(docs: DataFrame, model: Network) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row of ``docs``, from its whole text.
+def identify(docs: DataFrame, model: Network, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, ``lang_pred`` and ``score`` for every row of ``docs``, from its whole text.
 
     ``lang_pred`` is ``und``, with score 0, where the text is null or has no letter.
     """
@@ -146,7 +147,7 @@ def identify(docs: DataFrame, model: Network) -> DataFrame:
         tables = model.pair_tables()
         for batch in batches:
             names, scores = [], []
-            for text, known in zip(batch.column(1), batch.column(2)):
+            for text, known in zip(batch.column("text"), batch.column("_known")):
                 if not known.as_py():
                     names.append(UNKNOWN)
                     scores.append(0.0)
@@ -156,9 +157,10 @@ def identify(docs: DataFrame, model: Network) -> DataFrame:
                 best = int(total.argmax())
                 names.append(model.languages[best])
                 scores.append(min(1.0, float(total[best]) / len(x)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             names=["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in keep), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                names=[*keep, "lang_pred", "score"])
 
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (docs.select(F.col("doc_id").cast("long"), "text", has_letter)
-            .mapInArrow(predict, "doc_id long, lang_pred string, score double"))
+    schema = StructType(docs.select(*keep).schema.fields).add("lang_pred", "string").add("score", "double")
+    return docs.select(*dict.fromkeys([*keep, "text"]), has_letter.alias("_known")).mapInArrow(predict, schema)

@@ -22,8 +22,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A low score alone drops nothing: short and mixed-language texts score low too.
     """
     model = language.fit(docs)
-    known = language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN)
-    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return language.identify(docs, model, docs.columns).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 
 
 def exact_copies_dropped(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
