@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.llm import (byte_bpe, exact_dedup, guess_cost, jaccard_join, language, mixing, quality, token_records, top_k,
-                           warc)
+from claimwise.llm import (byte_bpe, centroids, exact_dedup, guess_cost, jaccard_join, language, main_text,
+                           mixing, quality, token_records, top_k, vectors, warc)
 from claimwise.session import materialize, run_dir
 
 
@@ -105,3 +105,15 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "archive")
     warc.write_archive(_table(spark, root, "pages"), path)
     return warc.read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Forty clusters of the vectors with 64 whole components."""
+    rows = _table(spark, root, "embeddings").where(F.size("embedding") == 64)
+    rows = rows.select("vec_id", vectors.whole_components("embedding").alias("weights")).where(F.col("weights").isNotNull())
+    return centroids.cluster(rows, k=40, rounds=5, seed=2)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(_table(spark, root, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
