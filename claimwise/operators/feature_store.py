@@ -121,34 +121,65 @@ def fold_slice(snapshot: DataFrame, slice_rows: DataFrame) -> DataFrame:
     return newest_per_entity(snapshot.select(*cols).unionByName(slice_rows.select(*cols))).select(*cols)
 
 
-def hourly_deltas(rows: DataFrame, first_refresh: Column, last_refresh: Column,
-                  lookback_micros: int = LOOKBACK_MICROS) -> DataFrame:
-    """What every hourly refresh in [first, last] folds in, computed in one pass.
-
-    A refresh at hour h folds the rows with event time in [h - lookback, h].
-    Each row is sent to every refresh hour whose slice holds it (at most
-    lookback/1h + 1 of them) and the newest row per (view, entity, refresh) is
-    kept: the delta version each refresh writes.
+def refresh_changes(rows: DataFrame, before: DataFrame, first_refresh: Column, last_refresh: Column,
+                    lookback_micros: int = LOOKBACK_MICROS) -> DataFrame:
+    """The rows that each hourly refresh in [first, last] changes, found in one pass.
+
+    A refresh at hour h folds the rows with event time in [h - lookback, h] into
+    the snapshot of the refresh before; the first one starts from ``before``.  A
+    row counts at the first refresh that folds it, since folding it again changes
+    nothing.  Adds ``refreshed_at`` and ``known``: whether the entity was in the
+    snapshot already.
+    """
+    hour = F.lit(MICROS_PER_HOUR)
+    t, first, last = F.unix_micros("event_ts"), F.unix_micros(first_refresh), F.unix_micros(last_refresh)
+    folded = rows.withColumn("_h", F.greatest(F.ceil(t / hour).cast("long") * hour, first)).where(
+        (F.col("_h") <= last) & (t >= F.col("_h") - F.lit(lookback_micros)))
+    steps = newest_per_entity(folded, ["_h"]).unionByName(
+        before.select(*schemas.FEATURE_VIEW_COLUMNS, F.lit(None).cast("long").alias("_h")))
+    # An entity has at most one row for each refresh here, however many claims it has.
+    earlier = (Window.partitionBy("view", "entity_id").orderBy(F.col("_h").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    newest = F.max(F.struct("event_ts", "claim_id")).over(earlier)
+    return (steps.withColumn("_b", newest)
+            .where(F.col("_h").isNotNull() & (F.col("_b").isNull() | (F.struct("event_ts", "claim_id") > F.col("_b"))))
+            .select(F.timestamp_micros("_h").alias("refreshed_at"), F.col("_b").isNotNull().alias("known"),
+                    *schemas.FEATURE_VIEW_COLUMNS))
+
+
+def refresh_history(changes: DataFrame, commits: DataFrame) -> DataFrame:
+    """Size, changes and freshness of every view after every refresh.
+
+    ``changes`` are the rows that the refreshes changed, ``commits`` their times, all
+    on full hours.  A row is fresh for its time-to-live, unless another replaces it.
     """
-    t = F.unix_micros("event_ts")
     hour = F.lit(MICROS_PER_HOUR)
-    first_h = F.ceil(t / hour).cast("long")
-    last_h = F.floor((t + F.lit(lookback_micros)) / hour).cast("long")
-    lo = F.unix_micros(first_refresh) / hour
-    hi = F.unix_micros(last_refresh) / hour
-    start = F.greatest(first_h, F.ceil(lo).cast("long"))
-    stop = F.least(last_h, F.floor(hi).cast("long"))
-    # sequence() counts down when start > stop; such rows belong to no refresh.
-    spread = rows.where(F.col("event_ts").isNotNull()).select(
-        "*", F.explode(F.when(start <= stop, F.sequence(start, stop))).alias("_h"))
-    deltas = newest_per_entity(spread, ["_h"])
-    return deltas.select(F.timestamp_micros(F.col("_h") * hour).alias("refresh_ts"),
-                         *schemas.FEATURE_VIEW_COLUMNS)
-
-
-def compact(deltas: DataFrame) -> DataFrame:
-    """The snapshot after every delta: newest row per view and entity."""
-    return newest_per_entity(deltas).select(*schemas.FEATURE_VIEW_COLUMNS)
+    at, expires = F.unix_micros("refreshed_at"), F.unix_micros("event_ts") + F.lit(TTL_MICROS)
+    replaced = F.lead(at).over(Window.partitionBy("view", "entity_id").orderBy("refreshed_at"))
+    ends = F.least(replaced, (F.floor(expires / hour).cast("long") + 1) * hour)
+    lives = changes.select("view", "known", "event_ts", at.alias("at"), ends.alias("ends"), (expires >= at).alias("fresh"))
+
+    def steps(df: DataFrame, when: str, changed, new, fresh, newest) -> DataFrame:
+        return df.select("view", F.col(when).alias("at"), changed.cast("long").alias("changed"), new.cast("long").alias("new"),
+                         fresh.cast("long").alias("fresh"), newest.cast("timestamp").alias("newest"))
+
+    zero, none = F.lit(0), F.lit(None)
+    refreshes = commits.select(F.explode(F.array(*map(F.lit, VIEWS))).alias("view"), F.unix_micros("refreshed_at").alias("h"))
+    all_steps = (steps(lives, "at", F.lit(1), ~F.col("known"), F.col("fresh"), F.col("event_ts"))
+                 .unionByName(steps(lives.where("fresh"), "ends", zero, zero, F.lit(-1), none))
+                 .unionByName(steps(refreshes, "h", zero, zero, zero, none)))
+    hours = all_steps.groupBy("view", "at").agg(F.sum("changed").alias("changed"), F.sum("new").alias("new"),
+                                                F.sum("fresh").alias("fresh"), F.max("newest").alias("newest"))
+    so_far = Window.partitionBy("view").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)  # one row an hour
+    totals = hours.select("view", "at", "changed", F.sum("new").over(so_far).alias("entities"),
+                          F.sum("fresh").over(so_far).alias("fresh"), F.max("newest").over(so_far).alias("newest_event_ts"))
+    return totals.join(refreshes.withColumnRenamed("h", "at"), ["view", "at"]).where(F.col("entities") > 0).select(
+        F.timestamp_micros("at").alias("refreshed_at"), "view", "entities", "changed", "fresh", "newest_event_ts")
+
+
+def compact(changes: DataFrame) -> DataFrame:
+    """The snapshot after all changes: newest row per view and entity."""
+    return newest_per_entity(changes).select(*schemas.FEATURE_VIEW_COLUMNS)
 
 
 def as_of_join(left: DataFrame, left_key: str, left_time: Column, right: DataFrame,

@@ -3,14 +3,17 @@ point-in-time lookups for score requests."""
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwise.functions.timecols import utc_day, utc_timestamp_literal
+from claimwise.functions.timecols import utc_timestamp_literal
 from claimwise.operators import claim_history, feature_store as fs, requests as rq
 from claimwise.plans.claims import PARSED_CLAIMS_SQL, featured_claims_once, parsed_claims
 from claimwise.session import materialize, run_dir
 from claimwise.sources import tables
+from claimwise.sources.refreshes import RefreshStore
 from claimwise.sources.versions import SnapshotStore
 
 # Parameters of the scheduled refreshes reproduced by the jobs below.
@@ -53,40 +56,54 @@ def materialize_incremental(spark: SparkSession, root: str) -> DataFrame:
     return store.read(new_version)
 
 
-def refresh_deltas(spark: SparkSession, root: str, refreshes: tuple[str, str]) -> DataFrame:
-    """Write every hourly refresh delta as its own version of a new table and
-    return the table.
+def refresh_hourly(store: RefreshStore, view_rows: DataFrame, first: str, last: str) -> list[int]:
+    """Refresh the online snapshot at every full hour in [first, last] (UTC text).
 
-    A version is identified by ``refresh_ts``; versions are stored in one
-    folder per refresh day, so reading the snapshot as of hour h prunes to the
-    days up to h and filters ``refresh_ts <= h``.  A large day is split over
-    several tasks.
+    A scheduler calls it every hour with ``first == last``; a longer range catches
+    up on missed hours or replays a period in one pass.  Each refresh becomes a
+    version of its own.  Hours up to the newest complete version are done and
+    skipped, so a call repeated after a crash carries on where it stopped.
+    Returns the new versions.
     """
-    path = run_dir(spark, "hourly-deltas")
-    deltas = fs.hourly_deltas(views(spark, root), *[utc_timestamp_literal(t) for t in refreshes])
-    (deltas.withColumn("refresh_date", utc_day("refresh_ts"))
-     .hint("rebalance", "refresh_date").sortWithinPartitions("refresh_date", "refresh_ts")
-     .write.partitionBy("refresh_date").parquet(path))
-    return spark.read.parquet(path)
-
-
-def snapshot_as_of(deltas: DataFrame, refresh: str) -> DataFrame:
-    """The online snapshot right after the refresh at ``refresh`` (UTC text)."""
-    h = utc_timestamp_literal(refresh)
-    kept = deltas.where((F.col("refresh_date") <= utc_day(h)) & (F.col("refresh_ts") <= h))
-    return fs.compact(kept)
+    latest = store.latest()
+    hours = [h for h in _full_hours(first, last) if latest is None or h > latest["refreshed_at"]]
+    if not hours:
+        return []
+    times = [h.strftime("%Y-%m-%d %H:%M:%S") for h in hours]
+    before = store.read() if latest else view_rows.limit(0)
+    changes = fs.refresh_changes(view_rows, before, *[utc_timestamp_literal(t) for t in (times[0], times[-1])])
+    return store.commit(store.write_changes(changes), times)
+
+
+def _full_hours(first: str, last: str) -> list[datetime]:
+    start, end = datetime.fromisoformat(first), datetime.fromisoformat(last)
+    if start.minute or start.second or start.microsecond:
+        raise ValueError(f"refreshes run at full hours, not at {first}")
+    return [start + timedelta(hours=i) for i in range(int((end - start) / timedelta(hours=1)) + 1)]
+
+
+def replayed_refreshes(spark: SparkSession, root: str) -> RefreshStore:
+    """A new store with every hourly refresh of the whole period."""
+    store = RefreshStore(spark, run_dir(spark, "replayed-refreshes"))
+    refresh_hourly(store, views(spark, root), *REPLAY_REFRESHES)
+    return store
 
 
 def hourly_materialization_replay(spark: SparkSession, root: str) -> DataFrame:
     """Every hourly refresh of the period, each kept as a version; the final snapshot."""
-    return fs.compact(refresh_deltas(spark, root, REPLAY_REFRESHES))
+    return replayed_refreshes(spark, root).read()
+
 
+def feature_refresh_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per hourly refresh and view: entities held, changed and fresh, and the newest event time."""
+    store = replayed_refreshes(spark, root)
+    return fs.refresh_history(store.changes(), store.commits())
 
-def publish_online_features(spark: SparkSession, root: str) -> SnapshotStore:
-    """A new store whose newest version is the snapshot after the hourly refreshes
-    up to 2026-02-20 06:00."""
-    store = SnapshotStore(spark, run_dir(spark, "online-features"))
-    store.write(fs.compact(refresh_deltas(spark, root, ONLINE_REFRESHES)))
+
+def publish_online_features(spark: SparkSession, root: str) -> RefreshStore:
+    """A new store with the hourly refreshes up to 2026-02-20 06:00."""
+    store = RefreshStore(spark, run_dir(spark, "online-features"))
+    refresh_hourly(store, views(spark, root), *ONLINE_REFRESHES)
     return store
 
 
@@ -163,30 +180,14 @@ def point_in_time_training_set(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def refresh_snapshot(store: SnapshotStore, view_rows: DataFrame, refresh: str,
-                     lookback_minutes: int = 120) -> int:
-    """One scheduled refresh: fold the rows with event time in
-    [refresh - lookback, refresh] into the newest committed snapshot and
-    write the result as the next version; readers keep the old version until
-    the new one is committed.  Returns the new version number."""
-    end = utc_timestamp_literal(refresh)
-    start = end - F.expr(f"INTERVAL {int(lookback_minutes)} MINUTES")
-    slice_rows = fs.in_range(view_rows, start, end)
-    latest = store.latest_version()
-    folded = fs.materialize_latest(slice_rows, start, end) if latest is None else fs.fold_slice(
-        store.read(latest), slice_rows)
-    return store.write(folded)
-
-
-def online_features(store: SnapshotStore, entity_rows: DataFrame, refs: list[str]) -> DataFrame:
+def online_features(store: RefreshStore, entity_rows: DataFrame, refs: list[str]) -> DataFrame:
     """Fetch ``view:feature`` values for entity rows from the newest complete
     snapshot version; an undeclared feature name is an error.  A miss is null."""
     resolved = fs.resolve_feature_refs(refs)
-    snapshot = store.read()
     out = entity_rows
     for view in {v.name: v for v, _, _ in resolved}.values():
         wanted = [(f, stored) for v, f, stored in resolved if v.name == view.name]
-        right = fs.view_rows(snapshot, view.name).select(
+        right = store.entities(view.name).select(
             F.col("entity_id").alias(view.entity), *[F.col(s).alias(f"{view.name}__{f}") for f, s in wanted])
         out = out.join(right, view.entity, "left")
     return out
@@ -196,6 +197,7 @@ def online_feature_fetch(spark: SparkSession, root: str) -> DataFrame:
     """Member and provider features of every valid request from the newest complete
     snapshot version, as the scoring service's online lookup reads them."""
     store = publish_online_features(spark, root)
+    store.write_full()
     names = [(view, feature) for view, features in ((fs.MEMBER_VIEW, rq.MEMBER_LOOKUP), (fs.PROVIDER_VIEW, rq.PROVIDER_LOOKUP))
              for feature in features]
     requests = rq.valid_requests(checked_requests(spark, root)).select("request_id", "member_id", "provider_id", "policy_id")
@@ -304,6 +306,29 @@ SELECT request_id, received_at,
 FROM checked
 """
 
+# The snapshot after each refresh, counted per view, and compared with the one before.
+FEATURE_REFRESH_HISTORY_SQL = VIEWS_SQL + """
+, refreshes AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-02-01 01:00:00+00', TIMESTAMPTZ '2026-03-06 00:00:00+00',
+                                              INTERVAL 1 HOUR)) AS h),
+folded AS (  -- the refresh that folds a row first
+  SELECT view, entity_id, greatest(date_trunc('hour', event_ts + INTERVAL 3599999999 MICROSECOND),
+                                   TIMESTAMPTZ '2026-02-01 01:00:00+00') AS h,
+         struct_pack(event_ts, claim_id) AS n
+  FROM views WHERE event_ts >= TIMESTAMPTZ '2026-01-31 23:00:00+00' AND event_ts <= TIMESTAMPTZ '2026-03-06 00:00:00+00'
+), slices AS (SELECT view, entity_id, h, max(n) AS n FROM folded GROUP BY ALL),
+seen AS (SELECT view, entity_id, min(h) AS since FROM slices GROUP BY ALL),
+held AS (  -- every entity in every version from its first one on
+  SELECT r.h, s.view, s.entity_id,
+         (SELECT max(n) FROM slices x WHERE x.view = s.view AND x.entity_id = s.entity_id AND x.h <= r.h) AS n
+  FROM seen s JOIN refreshes r ON r.h >= s.since
+), compared AS (
+  SELECT *, lag(n) OVER (PARTITION BY view, entity_id ORDER BY h) AS before FROM held
+)
+SELECT h AS refreshed_at, view, count(*) AS entities, count_if(before IS NULL OR n IS DISTINCT FROM before) AS changed,
+       count_if(n.event_ts >= h - INTERVAL 1 HOUR) AS fresh, max(n.event_ts) AS newest_event_ts
+FROM compared GROUP BY h, view
+"""
+
 # Member and provider snapshot rows of the hour before each valid request.
 LOOKUP_SQL = VIEWS_SQL + CHECKED_REQUESTS_SQL + """
 , hours AS (SELECT DISTINCT date_trunc('hour', received_at) AS h FROM valid),

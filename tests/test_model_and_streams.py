@@ -94,17 +94,6 @@ def test_late_claims_are_counted_once_each(spark):
     assert (report.input_rows, report.dropped_claims) == (9, 2)
 
 
-def test_hourly_versions_read_as_of(spark):
-    from claimwise.plans import features
-
-    root = support.data_root("sf0.001")
-    deltas = features.refresh_deltas(spark, root, features.REPLAY_REFRESHES)
-    last = features.snapshot_as_of(deltas, features.REPLAY_REFRESHES[1]).toPandas()
-    support.assert_same_rows(last, features.hourly_materialization_replay(spark, root).toPandas())
-    early = features.snapshot_as_of(deltas, "2026-02-10 00:00:00").toPandas()
-    assert (early["event_ts"] <= "2026-02-10 00:00:00").all()
-
-
 def test_batch_event_tables_round_trip(spark):
     from claimwise.operators import events
     from claimwise.plans import events as event_jobs
@@ -130,31 +119,6 @@ def test_bronze_table_can_be_tailed(spark):
     assert spark.read.parquet(f"{out}/copy").count() == sq.read_bronze(spark, bronze).count()
 
 
-def test_scheduled_refreshes_and_online_reads(spark):
-    import pytest
-
-    from claimwise.plans import features
-    from claimwise.sources.versions import SnapshotStore
-
-    root = support.data_root("sf0.001")
-    views = features.views(spark, root)
-    store = SnapshotStore(spark, os.path.join(tempfile.mkdtemp(prefix="online-"), "store"))
-    # A first load over two weeks, then the same day-long slice folded twice.
-    refreshes = [("2026-02-15 00:00:00", 14 * 24 * 60), ("2026-02-16 00:00:00", 24 * 60),
-                 ("2026-02-16 00:00:00", 24 * 60)]
-    versions = [features.refresh_snapshot(store, views, r, lookback) for r, lookback in refreshes]
-    assert versions == [1, 2, 3]
-    # Refolding the same slice changes nothing, and older versions stay readable.
-    assert sorted(store.read(3).collect()) == sorted(store.read(2).collect())
-    assert store.read(1).count() > 0
-    members = store.read().where("view = 'member_features'").select(
-        F.col("entity_id").alias("member_id")).limit(3)
-    got = features.online_features(store, members, ["member_features:member_claim_count_30m"])
-    assert got.where("member_features__member_claim_count_30m IS NULL").count() == 0
-    with pytest.raises(KeyError):
-        features.online_features(store, members, ["policy_features:policy_dummy"])
-
-
 def test_scored_requests_match_sql_except_latency(spark):
     root = support.data_root("sf0.001")
     got = scoring.score_claim_requests(spark, root).toPandas()
