@@ -61,6 +61,25 @@ def route_events(messages: DataFrame) -> DataFrame:
             .where(F.col("destination").isNotNull()))
 
 
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Messages that give no decision or outcome row, with the reason and their original bytes.
+
+    Besides broken messages these are messages of another topic (``unknown_topic``) and
+    those whose score or payout is no number (``bad_number``).
+    """
+    amounts = F.from_json(utf8_text("value"), "risk_score string, payout_amount string")
+    parsed = messages.select("topic", "partition", "offset", F.col("timestamp").alias("arrived_at"), "value",
+                             F.struct(rejection_reason(F.col("value")).alias("broken"), amounts.alias("j")).alias("p"))
+    parsed = expand_parsed(parsed, "p", keep=["topic", "partition", "offset", "arrived_at", "value"])
+    destination = _destination(F.col("topic"))
+    amount = F.when(F.col("topic") == F.lit(DECISIONS_TOPIC), F.col("j.risk_score")).otherwise(F.col("j.payout_amount"))
+    reason = (F.when(F.col("broken").isNotNull(), F.col("broken"))
+              .when(destination.isNull(), F.lit("unknown_topic"))
+              .when(_amount_or_drop(amount).isNull(), F.lit("bad_number")))
+    return parsed.select("topic", "partition", "offset", "arrived_at", "value", reason.alias("reason")).where(
+        F.col("reason").isNotNull())
+
+
 def _text_or_empty(field: Column) -> Column:
     return F.coalesce(field, F.lit(""))
 
@@ -111,8 +130,12 @@ def normalize_outcomes(messages: DataFrame) -> DataFrame:
 
 
 def parse_event_time(decisions: DataFrame) -> DataFrame:
-    """Add ``decision_ts``: the payload time to whole milliseconds, or null."""
-    return decisions.withColumn("decision_ts", truncate_to_millis(parse_iso_timestamp("ts_text")))
+    """Add ``decision_ts``: the payload time to whole milliseconds, or null.
+
+    A fraction may have any number of digits; those past microseconds are cut.
+    """
+    short = F.regexp_replace("ts_text", r"(\.\d{6})\d+", "$1")
+    return decisions.withColumn("decision_ts", truncate_to_millis(parse_iso_timestamp(short)))
 
 
 def stamped_decisions(decisions: DataFrame) -> DataFrame:

@@ -168,3 +168,20 @@ def feature_coverage(looked_up: DataFrame) -> DataFrame:
     return looked_up.groupBy(utc_day("received_at").alias("day")).agg(
         F.count(F.lit(1)).alias("lookups"), F.count_if(member_hit).alias("member_hits"),
         F.count_if(provider_hit).alias("provider_hits"), F.count_if(nothing).alias("all_missing"))
+
+
+def serving_skew(both: DataFrame, names: list[str]) -> DataFrame:
+    """One row per feature: means of the served and the current value, and of their gap.
+
+    ``both`` holds each feature as ``served_<name>`` and, as of the request, ``<name>``.
+    A missing value counts as 0, as it does in scoring.
+    """
+    def value(c: str) -> Column:
+        return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+
+    rows = [F.struct(
+        F.lit(n).alias("feature"), F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col(f"served_{n}").isNull()).alias("served_missing"), F.count_if(F.col(n).isNull()).alias("current_missing"),
+        F.avg(value(f"served_{n}")).alias("mean_served"), F.avg(value(n)).alias("mean_current"),
+        F.avg(F.abs(value(f"served_{n}") - value(n))).alias("mean_abs_gap")) for n in names]
+    return both.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

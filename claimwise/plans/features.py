@@ -159,6 +159,16 @@ def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
                       F.col(f"{fs.MEMBER_VIEW}_event_ts").alias("feature_event_ts"), *rq.MEMBER_LOOKUP)
 
 
+def serving_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature, how far the values served from the hourly snapshot lag behind those at request time."""
+    names = rq.MEMBER_LOOKUP + rq.PROVIDER_LOOKUP
+    rows = views(spark, root)
+    served = rq.lookup_features(rq.valid_requests(checked_requests(spark, root)), rows).select(
+        "request_id", "member_id", "provider_id", "received_at", *[F.col(n).alias(f"served_{n}") for n in names])
+    both = _point_in_time(_point_in_time(served, rows, fs.MEMBER_VIEW), rows, fs.PROVIDER_VIEW)
+    return rq.serving_skew(both, names)
+
+
 def point_in_time_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Labelled requests with the member and provider features each could have
     seen at its arrival, written as a Parquet training table."""
@@ -356,6 +366,14 @@ SELECT request_id, claim_id, member_id, provider_id, received_at,
 FROM looked
 """
 
+_SKEW = """
+SELECT '{name}' AS feature, count(*) AS requests, count_if(served.{value} IS NULL) AS served_missing,
+       count_if(current_.{value} IS NULL) AS current_missing, avg(coalesce(CAST(served.{value} AS DOUBLE), 0)) AS mean_served,
+       avg(coalesce(CAST(current_.{value} AS DOUBLE), 0)) AS mean_current,
+       avg(abs(coalesce(CAST(served.{value} AS DOUBLE), 0) - coalesce(CAST(current_.{value} AS DOUBLE), 0))) AS mean_abs_gap
+FROM (SELECT l.{side}f AS served, p.n AS current_ FROM looked l LEFT JOIN p{side} p USING (request_id))
+"""
+
 FEATURE_COVERAGE_SQL = LOOKUP_SQL + """
 SELECT CAST(received_at AS DATE) AS day, count(*) AS lookups, count_if(mf IS NOT NULL) AS member_hits,
        count_if(pf IS NOT NULL) AS provider_hits, count_if(mf IS NULL AND pf IS NULL) AS all_missing
@@ -395,3 +413,10 @@ SELECT v.request_id, v.claim_id, v.received_at,
        l.label
 FROM valid v JOIN labels l USING (claim_id) LEFT JOIN pm USING (request_id) LEFT JOIN pp USING (request_id)
 """
+
+SERVING_SKEW_SQL = (LOOKUP_SQL + ", pm AS (" + _PIT.format(view="member_features", key="member_id") + "), pp AS ("
+                    + _PIT.format(view="provider_features", key="provider_id") + ")" + " UNION ALL ".join(
+                        _SKEW.format(side=name[0], value=value, name=name) for name, value in [
+                            ("member_claim_count_30m", "claim_count"), ("member_claim_amount_sum_30m", "amount_sum"),
+                            ("member_claim_amount_avg_30m", "amount_avg"), ("provider_claim_count_30m", "claim_count"),
+                            ("provider_claim_amount_avg_30m", "amount_avg")]))

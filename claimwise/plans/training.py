@@ -36,6 +36,7 @@ def train_and_publish(spark: SparkSession, gold_rows: DataFrame, model_root: str
         "dropped_unlabelled": int(dropped),
         "n_train": int(train.count()),
         "n_test": int(test.count()),
+        "test_positives": int(test.where(F.col("label") == 1).count()),
         "max_depth": int(max_depth),
         "max_iter": int(max_iter),
         "auc": None if auc_row["auc"] is None else float(auc_row["auc"]),
@@ -91,3 +92,15 @@ def train_and_score_requests(spark: SparkSession, root: str) -> DataFrame:
     train_and_publish(spark, gold(spark, root), f"{out}/models")
     paths = run_scoring(spark, tables.score_requests(spark, root), feature_jobs.views(spark, root), f"{out}/models", out)
     return scored_rows(spark, paths).select(*SCORED_COLUMNS)
+
+
+def train_on_point_in_time_set(spark: SparkSession, root: str) -> DataFrame:
+    """Train on what each labelled request could have seen on arrival, and publish the model.
+
+    Gold rows know the claim itself; a request is scored before that.  Training on past
+    feature rows keeps the model from relying on what scoring never has.
+    """
+    metrics = train_and_publish(spark, feature_jobs.point_in_time_training_set(spark, root), run_dir(spark, "past-models"))
+    columns = ["version", "n_train", "n_test", "test_positives", "max_depth", "max_iter", "auc"]
+    return spark.createDataFrame([tuple(metrics[c] for c in columns)], "version int, n_train bigint, n_test bigint, "
+                                 "test_positives bigint, max_depth int, max_iter int, auc double")

@@ -73,6 +73,14 @@ def start_event_log_ingest(messages: DataFrame, decisions_path: str, outcomes_pa
     ]
 
 
+def start_rejected_events(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Messages that neither event table takes, with their reason and bytes, into a table of their own.
+
+    Together with the event tables' rows they add up to the messages read.
+    """
+    return _start(events.rejected_messages(messages), path, checkpoint, trigger, name="rejected_events")
+
+
 def featured_claim_stream(messages: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     return claims.with_claim_features(claims.parse_claims(messages)).withWatermark("event_ts", watermark)
 
