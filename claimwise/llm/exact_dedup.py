@@ -85,5 +85,5 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Ids may repeat or be null: a row goes by its id and text together.
     """
     dropped = mark_copies(docs).where("not kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_text")).distinct()
-    same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == F.col("_text")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(F.col("_id")) & same_text, "left_anti")
+    same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == dropped["_text"]
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]) & same_text, "left_anti")

@@ -30,9 +30,9 @@ COMMON_WORDS = (
     "key", "pass", "word", "the", "and", "for", "not", "with", "this", "that", "from", "please", "enter",
     "invalid", "missing", "expired", "forgotten", "reset", "change", "new", "old", "demo", "sample",
 )
-# A word of the corpus is one that so many texts hold, or one text in WORD_SHARE where that is more.
-WORD_TEXTS, WORD_SHARE = 5, 10_000
-WORD_LENGTHS = (3, 30)
+# A word of the corpus is one that so many texts hold, and counts as one of so many words that people choose from.
+WORD_TEXTS, WORD_CHOICE = 5, 5_000
+SHORTEST_WORD = 3
 # Runs along these rows, in either direction, are typed without thinking.
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "0123456789")
 
@@ -45,7 +45,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CREDENTIAL = re.compile(
     r"""(?ai:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api_?key|access_?key)"""
-    r"""["']?\x20{0,8}(?:[:=]|\x20(?ai:is|was)\x20)\x20{0,8}["']?([^\s"'<>,;]+)""")
+    r"""["']?\x20*(?:[:=]|\x20(?ai:is|was)\x20)\x20*["']?([^\s"'<>,;]+)""")
 # Every credential context contains one of these in lower case.
 _HINTS = ("pass", "pwd", "secret", "token", "credential", "key")
 _DATE = re.compile(
@@ -60,16 +60,26 @@ def _character_cost(ch: str) -> float:
     return math.log10(26 if ch.isascii() and ch.isalpha() else 33)
 
 
-def guess_cost(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
+class Words(dict):
+    """Words with the log10 of the guesses each takes; ``longest`` is the length of the longest one."""
+
+    def __init__(self, common: Iterable[str] = COMMON_WORDS, corpus: Iterable[str] = ()):
+        super().__init__(dict.fromkeys(corpus, math.log10(WORD_CHOICE)))
+        self.update({w: math.log10(rank + 2) for rank, w in enumerate(common)})
+        self.longest = max(map(len, self), default=0)
+
+
+DEFAULT_WORDS = Words()
+
+
+def guess_cost(value: str, words: Words = DEFAULT_WORDS) -> float:
     """Log10 of the guesses that the cheapest segmentation of ``value`` needs.
 
     The empty value costs 0.  Time grows linearly with the length of the value.
     """
-    ranks = words if isinstance(words, dict) else {w: i + 1 for i, w in enumerate(words)}
     lower, n = value.lower(), len(value)
     if len(lower) != n:  # a few capitals have a longer lower case
         lower = value
-    longest = max(map(len, ranks), default=0)
     best = [0.0] + [math.inf] * n
     walk_start, walk_row = 0, ""
     repeat_start = [0] * 5  # for each unit length, where the current repetition began
@@ -79,11 +89,11 @@ def guess_cost(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
             dates.setdefault(m.end(), []).append((i, _YEAR_COST if m.end() - i == 4 else _DATE_COST))
     for end in range(1, n + 1):
         cost = best[end - 1] + _character_cost(value[end - 1])
-        for length in range(3, min(longest, end) + 1):
-            rank = ranks.get(lower[end - length:end])
-            if rank:
+        for length in range(SHORTEST_WORD, min(words.longest, end) + 1):
+            guesses = words.get(lower[end - length:end])
+            if guesses:
                 capitals = 0.0 if value[end - length:end] == lower[end - length:end] else math.log10(2)
-                cost = min(cost, best[end - length] + math.log10(rank + 1) + capitals)
+                cost = min(cost, best[end - length] + guesses + capitals)
         for start, price in dates.get(end, ()):
             cost = min(cost, best[start] + price)
         for unit in range(1, 5):
@@ -104,30 +114,35 @@ def guess_cost(value: str, words: Iterable[str] = COMMON_WORDS) -> float:
 
 
 def corpus_words(docs: DataFrame) -> list[str]:
-    """``COMMON_WORDS``, then the words of ``docs`` by the number of distinct texts that hold them.
+    """The ordinary words among the values of credential contexts: those that ``WORD_TEXTS`` distinct texts hold.
 
-    Words are runs of letters, with the hyphens inside them (``well-known``).
-    A word needs ``WORD_TEXTS`` texts, or one in ``WORD_SHARE`` of a large table,
-    which bounds the list whatever the input.  Values in a credential context
-    are not counted, so a secret that was copied often does not become a word.
+    Words are runs of letters, alone and with the hyphens between them (``well-known``).
+    Texts are counted outside credential contexts, so a secret that was copied often
+    does not become a word.  Other words of the corpus can't change the cost of any
+    value; they are left out, and the result stays as small as the values' vocabulary.
     """
-    least = max(WORD_TEXTS, docs.count() // WORD_SHARE)
-    texts = docs.select(F.lower("text").alias("text"))
+    word, runs = r"\p{L}++(?:-\p{L}++)*+", r"\p{L}++"
     context = _CREDENTIAL.pattern.replace("(?ai:", "(?i:")  # as Java writes it
+    texts = docs.select(F.lower("text").alias("text"))
     hinted = reduce(or_, (F.contains("text", F.lit(hint)) for hint in _HINTS))
+
+    def words_in(text: Column) -> Column:
+        return F.array_distinct(F.concat(F.regexp_extract_all(text, F.lit(word), F.lit(0)),
+                                         F.regexp_extract_all(text, F.lit(runs), F.lit(0))))
+
+    values = texts.where(hinted).select(F.array_join(F.regexp_extract_all("text", F.lit(context), F.lit(1)), " ").alias("v"))
+    asked = (values.select(F.explode(words_in(F.col("v"))).alias("word"))
+             .where(F.length("word") >= SHORTEST_WORD).distinct())
     prose = F.when(hinted, F.regexp_replace("text", context, " ")).otherwise(F.col("text"))
-    words = F.regexp_extract_all(prose, F.lit(r"\p{L}++(?:-\p{L}++)*+"), F.lit(0))
     # A text's hash and distinct words take less room in the shuffle than the text, and tell copies as well.
-    lists = texts.select(F.xxhash64("text"), F.array_join(F.array_distinct(words), " ").alias("words")).distinct()
-    counted = (lists.select(F.explode(F.split("words", " ")).alias("word"))
-               .where(F.length("word").between(*WORD_LENGTHS))
-               .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least))
-    ranked = sorted((-n, word) for word, n in counted.collect())
-    return list(dict.fromkeys([*COMMON_WORDS, *(word for _, word in ranked)]))
+    lists = texts.select(F.xxhash64("text"), F.array_join(words_in(prose), " ").alias("words")).distinct()
+    counted = (lists.select(F.explode(F.split("words", " ")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+               .where(F.col("n") >= WORD_TEXTS))
+    return sorted(r["word"] for r in counted.join(asked, "word", "left_semi").collect())
 
 
 def find_spans(text: str, min_cost: float = 10.0,
-               words: Iterable[str] = COMMON_WORDS) -> list[tuple[str, int, int, float | None]]:
+               words: Words = DEFAULT_WORDS) -> list[tuple[str, int, int, float | None]]:
     """``(kind, start, end, cost)`` of every secret in ``text``, by start, then kind.
 
     ``assign``, ``access`` and ``hex`` follow fixed formats and carry no cost.
@@ -152,13 +167,17 @@ def find_spans(text: str, min_cost: float = 10.0,
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def secret_spans(text: Column | str, min_cost: float = 10.0, words: Iterable[str] = COMMON_WORDS) -> Column:
-    """The spans of ``find_spans`` as an array column; null text has none."""
-    ranks = {w: i + 1 for i, w in enumerate(words)}
+def secret_spans(text: Column | str, min_cost: float = 10.0, corpus: Iterable[str] = ()) -> Column:
+    """The spans of ``find_spans`` as an array column; null text has none.
+
+    ``corpus`` lists further words that are easy to guess, such as ``corpus_words``.
+    """
+    listed = list(corpus)
 
     @F.pandas_udf(SPAN_TYPE)
     def spans(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("kind", "start", "end", "cost"), s)) for s in find_spans(t or "", min_cost, ranks)]
+        words = Words(corpus=listed)
+        return pd.Series([[dict(zip(("kind", "start", "end", "cost"), s)) for s in find_spans(t or "", min_cost, words)]
                           for t in texts])
 
     return spans(text)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwise.llm.graph import components
+from claimwise.llm.rows import numbered
 from claimwise.session import materialize
 
 SHINGLE_WORDS = 5
@@ -311,6 +312,14 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``docs`` with one row of each component, the one with its smallest id; columns unchanged."""
-    dropped = link_documents(docs, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """``docs`` with one row of each component, the one with its smallest id; columns unchanged.
+
+    Rows are judged one by one, by their own text: ids may repeat or be null.
+    """
+    rows, names = numbered(docs)
+    groups = link_documents(rows.select(F.col("row").alias("doc_id"), "text"), percent).select(
+        F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    stay = (groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+            .select("first.row"))
+    return rows.join(stay, "row", "left_semi").select(*names).toDF(*docs.columns)

@@ -32,7 +32,7 @@ def _held_out(rest: int, of: int):
 def secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets per document: counts by format, all spans, and a digest of the fixed-format ones."""
     docs = _table(spark, root, "documents")
-    spans = guess_cost.secret_spans("text", words=guess_cost.corpus_words(docs))
+    spans = guess_cost.secret_spans("text", corpus=guess_cost.corpus_words(docs))
     found = docs.select("doc_id", spans.alias("found"))
 
     def listed(spans):

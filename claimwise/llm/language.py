@@ -71,16 +71,15 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def train(x: np.ndarray, languages: list[str], y: np.ndarray, steps: int = 400, batch: int = 64,
+def train(x: np.ndarray, languages: list[str], y: np.ndarray, weight: np.ndarray, steps: int = 400, batch: int = 64,
           rate: float = 0.01, seed: int = 5) -> Network:
-    """Fit a network to windows ``x`` with language numbers ``y`` by Adam."""
+    """Fit a network to windows ``x`` with language numbers ``y`` by Adam; a language's windows are drawn by ``weight``."""
     rng = np.random.default_rng(seed)
     p = {"embedding": rng.normal(0, 0.5, (256, EMBED)), "weights": rng.normal(0, 0.1, (len(WIDTHS) * FILTERS, len(languages))),
          "bias": np.zeros(len(languages))}
     p |= {w: rng.normal(0, 1 / np.sqrt(w * EMBED), (w, EMBED, FILTERS)) for w in WIDTHS}
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    share = np.bincount(y, minlength=len(languages)) / len(y)
-    balance = 1 / np.maximum(share[y], 1e-9)  # rare languages are drawn as often as common ones
+    balance = weight / np.bincount(y, weight)[y]  # rare languages are drawn as often as common ones
     for step in range(1, steps + 1):
         at = rng.choice(len(y), batch, p=balance / balance.sum())
         xb, yb = x[at], y[at]
@@ -113,43 +112,44 @@ def train(x: np.ndarray, languages: list[str], y: np.ndarray, steps: int = 400,
     return Network(languages, p["embedding"], {w: p[w] for w in WIDTHS}, p["weights"], p["bias"])
 
 
-def fit(labelled: DataFrame, per_language: int = 400, sample_chars: int = 1_024) -> Network:
+def fit(labelled: DataFrame, per_language: int = 400) -> Network | None:
     """Train on ``text, lang`` rows of ``labelled``.
 
     The sample is bounded: of each language the ``per_language`` distinct texts
-    with the smallest hash, and of each ``sample_chars`` characters from its
-    middle.  Rows without a language or a letter are left out.
+    with the smallest hash, each whole and with the same weight.  Rows without a
+    language or a letter are left out; where none are left, there is no network.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    start = F.greatest(F.lit(1), F.floor((F.length("text") - sample_chars) / 2)).cast("int")
-    hashed = usable.select("lang", F.xxhash64("text").alias("h"), F.substring("text", start, F.lit(sample_chars)).alias("text"))
+    hashed = usable.select("lang", F.xxhash64("text").alias("h"), "text")
     chosen = (hashed.select("lang", "h").distinct()
               .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(F.col("n") <= per_language))
     picked = (hashed.join(F.broadcast(chosen), ["lang", "h"]).groupBy("lang", "n").agg(F.min("text").alias("text"))
               .orderBy("lang", "n").collect())
     if not picked:
-        raise ValueError("no labelled text to learn from")
+        return None
     languages = sorted({r.lang for r in picked})
-    x, y = [], []
+    x, y, weight = [], [], []
     for r in picked:
         w = windows(r.text.encode("utf-8", "replace"))
         x.append(w)
         y += [languages.index(r.lang)] * len(w)
-    return train(np.concatenate(x), languages, np.array(y))
+        weight += [1 / len(w)] * len(w)
+    return train(np.concatenate(x), languages, np.array(y), np.array(weight))
 
 
-def identify(docs: DataFrame, model: Network, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def identify(docs: DataFrame, model: Network | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep``, ``lang_pred`` and ``score`` for every row of ``docs``, from its whole text.
 
     ``lang_pred`` is ``und``, with score 0, where the text is null or has no letter.
+    Without a network other texts have a null language and score 0.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = model.pair_tables()
+        tables = model.pair_tables() if model else {}
         for batch in batches:
             names, scores = [], []
             for text, known in zip(batch.column("text"), batch.column("_known")):
-                if not known.as_py():
-                    names.append(UNKNOWN)
+                if not known.as_py() or not model:
+                    names.append(None if known.as_py() else UNKNOWN)
                     scores.append(0.0)
                     continue
                 x = windows(text.as_py().encode("utf-8", "replace"))

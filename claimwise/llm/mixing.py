@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwise.llm.rows import numbered
 from claimwise.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -47,8 +48,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0
 
 
 def take_copies(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_repeats: float = 3.0,
-                seed: int = 17) -> DataFrame:
-    """``doc_id, size, source_size, target, copies`` for every row of ``docs``.
+                seed: int = 17, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, size, source_size, target, copies`` and the columns ``keep`` for every row of ``docs``.
 
     ``size`` counts words; null text has none.  ``copies`` is how often the
     mix takes the row.  The same rows and seed give the same mix.  Rows that
@@ -56,7 +57,7 @@ def take_copies(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), m
     and gives no copies.
     """
     sizes = materialize(docs.select(
-        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+        "doc_id", *keep, "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
         .withColumn("size_class", F.floor(F.log2(F.col("size") + 1) * 8).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BLOCKS)).cast("int")))
     block = ["source", "size_class", "block"]
@@ -70,15 +71,15 @@ def take_copies(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), m
                               class_start.withColumnRenamed("start", "class_start").drop("n"), ["source", "size_class"]))
     starts = _join_null_safe(starts, source_targets(sizes, weights, max_repeats), ["source"])
     placed = _join_null_safe(sizes, starts, block)
-    within = Window.partitionBy(*block).orderBy("doc_id", "size")
+    within = Window.partitionBy(*block).orderBy("doc_id", "size", *keep)
     position = F.col("class_start") + F.col("block_start") + F.row_number().over(within)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.col("source"), F.lit(seed)), F.lit(1_000_003)) / F.lit(1_000_003.0)
-    line = placed.select("doc_id", "size", "source_size", "target", position.alias("position"),
+    line = placed.select("doc_id", *keep, "size", "source_size", "target", position.alias("position"),
                          rate.alias("rate"), offset.alias("offset"))
     crossed = (F.floor(F.col("offset") + F.col("position") * F.col("rate"))
                - F.floor(F.col("offset") + (F.col("position") - 1) * F.col("rate")))
-    return line.select("doc_id", "size", "source_size", "target",
+    return line.select("doc_id", "size", "source_size", "target", *keep,
                        F.least(crossed, F.ceil("rate")).cast("long").alias("copies"))
 
 
@@ -99,10 +100,9 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 def mix(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it; columns unchanged.
 
-    Rows that share an id take the copies of the one with most.
+    Rows are taken one by one: ids may repeat or be null.
     """
-    copies = (take_copies(docs, **options).where("copies > 0")
-              .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").cast("int").alias("_copies")))
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
-            .select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_copy"))
-            .drop("_copy"))
+    rows, names = numbered(docs)
+    copies = take_copies(rows, keep=("row",), **options).where("copies > 0").select("row", F.col("copies").cast("int"))
+    return (rows.join(copies, "row").select(*names, F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy"))
+            .drop("copy").toDF(*docs.columns))

@@ -59,7 +59,10 @@ def statistics_table(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Discriminant:
-    """Per class (0, then 1): mean, Cholesky factor of the covariance, log prior."""
+    """Per class (0, then 1): mean, Cholesky factor of the covariance, log prior.
+
+    Without classes, because nothing was there to learn from, every score is 0.5.
+    """
 
     means: list[np.ndarray]
     factors: list[np.ndarray]
@@ -67,6 +70,8 @@ class Discriminant:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Probability of class 1 for each row of ``x``."""
+        if not self.means:
+            return np.full(len(x), 0.5)
         density = []
         for mean, factor, prior in zip(self.means, self.factors, self.priors):
             z = np.linalg.solve(factor, (x - mean).T)
@@ -79,14 +84,15 @@ def fit(labelled: DataFrame, shrinkage: float = 0.1) -> Discriminant:
 
     One aggregate gives each class's means and covariances over all rows; rows
     with another or no label are left out.  A class without rows takes the
-    other's distribution, so scores then say 0.5 or follow the prior alone.
+    other's distribution, so scores then say 0.5 or follow the prior alone.  Without
+    any labelled row every score is 0.5.
     """
     pairs = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
     found = {r["label"]: r for r in labelled.where("label in (0, 1)").groupBy("label").agg(
         F.count("*").alias("n"), *[F.avg(f).alias(f) for f in FEATURES],
         *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}_{j}") for i, j in pairs]).collect()}
     if not found:
-        raise ValueError("no labelled rows to learn from")
+        return Discriminant([], [], [])
     total = sum(r["n"] for r in found.values())
     means, factors, priors = [], [], []
     for label in (0, 1):

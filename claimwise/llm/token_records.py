@@ -193,7 +193,7 @@ def _records(file: str, rows: list[tuple]) -> pa.RecordBatch:
 
 
 def write_index(spark: SparkSession, path: str) -> DataFrame:
-    """Write the offset index of the records in ``path`` and return it.
+    """Write the offset index of the records in ``path`` to ``path`` + ``.index`` and return it.
 
     Besides file, offset and length it has each record's number of ids, their
     CRC-32 and ``start``, the number of ids before it in the whole data set.
@@ -201,9 +201,11 @@ def write_index(spark: SparkSession, path: str) -> DataFrame:
     found = materialize(read_records(spark, path).select(
         "file", "offset", "length", "doc_id", "before", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32")))
-    files = found.groupBy("file").agg(F.sum("n_tokens").alias("n"))  # one row per file, names in order of the ids
-    ahead = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file.  Files cover ranges of ids; their names don't sort in that order beyond 99,999.
+    files = found.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first"))
+    ahead = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("ahead"))
-    return (found.join(starts, "file")
-            .select("doc_id", "file", "offset", "length", (F.col("ahead") + F.col("before")).alias("start"),
-                    "n_tokens", "ids_crc32"))
+    (found.join(starts, "file")
+     .select("doc_id", "file", "offset", "length", (F.col("ahead") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+     .write.parquet(f"{path}.index"))
+    return spark.read.parquet(f"{path}.index")

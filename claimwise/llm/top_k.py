@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS = 65_536
-QUERY_BLOCK = 8_192
+from claimwise.llm.vectors import answer_in_blocks, column, matrix, shards, whole_components
+
+LEADING_TERMS = 8
 
 
 class Shard:
@@ -32,17 +33,20 @@ class Shard:
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best rows but the query's own, ties to the smaller id."""
-        bound = np.maximum(query * self.low, query * self.high)
-        terms = np.argsort(-(bound - np.minimum(query * self.low, query * self.high)), kind="stable")
-        rest = np.concatenate([np.cumsum(bound[terms][::-1])[::-1], [0]])  # the most that terms from i on can add
-        essential = max(1, len(terms) // 4)
-        partial = query[terms[:essential]] @ self.postings[terms[:essential]]
-        others = self.ids != query_id
-        rows = np.flatnonzero(others)
+        most, least = np.maximum(query * self.low, query * self.high), np.minimum(query * self.low, query * self.high)
+        terms = np.argsort(least - most, kind="stable")  # those that tell rows apart best come first
+        rest = np.append(np.cumsum(most[terms][::-1])[::-1], 0)  # the most that terms from i on can add
+        rows = np.flatnonzero(self.ids != query_id)
+        done = min(LEADING_TERMS, len(terms))
+        partial = query[terms[:done]] @ self.postings[terms[:done]]
         if len(rows) > k:
-            # The rows that lead after the essential terms set the score to beat.
+            # The rows that lead after a few terms set the score to beat.
             lead = rows[np.argpartition(-partial[rows], k - 1)[:k]]
             to_beat = (query @ self.postings[:, lead]).min()
+            # Terms from here on can't lift a row that scores least in all before them.
+            reach = np.append(0, np.cumsum(least[terms])) + rest
+            essential = max(done, int(np.argmax(reach < to_beat)) if (reach < to_beat).any() else len(terms))
+            partial += query[terms[done:essential]] @ self.postings[terms[done:essential]]
             done = essential
             while done < len(terms):
                 rows = rows[partial[rows] + rest[done] >= to_beat]
@@ -56,24 +60,13 @@ class Shard:
         return self.ids[best], partial[best]
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    """Rows of a list column as integers, shorter ones padded with zeros."""
-    out = np.zeros((len(column), width), np.int64)
-    flat = column.flatten().to_numpy(zero_copy_only=False)
-    lengths = np.diff(column.offsets.to_numpy())
-    row = np.repeat(np.arange(len(column)), lengths)
-    out[row, np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = flat
-    return out
-
-
 def quantise(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id, weights``: each component as ``floor(scale * x)``.
 
     Vectors that are null, or hold a null, infinite or NaN component, are left out.
     """
-    whole = F.expr(f"transform(embedding, x -> cast(floor({scale} * cast(x as double)) as bigint))")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col("embedding").isNotNull() & finite).select(F.col("vec_id").cast("long"), whole.alias("weights"))
+    whole = whole_components("embedding", scale)
+    return vectors.select(F.col("vec_id").cast("long"), whole.alias("weights")).where(F.col("weights").isNotNull())
 
 
 def search(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -82,50 +75,31 @@ def search(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both tables hold ``vec_id, weights``.  A row never answers a query of its own
     id; equal scores go to the smaller id.  Vectors of unlike length compare as
     if padded with zeros.  Of queries that share an id, the one with the largest
-    weights is asked.  Queries travel to the shards in blocks of about
-    ``QUERY_BLOCK``, so memory does not depend on their number.
+    weights is asked; rows without an id take no part.  Queries travel to the shards
+    in blocks, and each block is answered before the next is fetched.
     """
-    queries = queries.groupBy("vec_id").agg(F.max("weights").alias("weights"))
-    size = queries.agg(F.count("*").alias("n")).first()["n"]
-    width = rows.agg(F.max(F.size("weights")).alias("w")).first()["w"] or 0
-    blocks = max(1, -(-size // QUERY_BLOCK))
-    found = None
-    for block in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        part = _search_block(rows, asked, max(width, 1), k)
-        found = part if found is None else found.union(part)
+    rows = rows.where(F.col("vec_id").isNotNull()).select("vec_id", "weights")
+    queries = queries.where(F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.max("weights").alias("weights"))
+    width = rows.agg(F.max(F.size("weights")).alias("w")).first()["w"] or 1
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def answer(asked: pa.Table) -> DataFrame:
+        return (_search_block(rows, asked, width, k).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    return answer_in_blocks(queries, "vec_id", answer)
 
 
 def _search_block(rows: DataFrame, asked: pa.Table, width: int, k: int) -> DataFrame:
-    ids = asked.column("vec_id").to_numpy()
-    weights = asked.column("weights").combine_chunks()
-    weights = weights.chunk(0) if isinstance(weights, pa.ChunkedArray) and weights.num_chunks else weights
-    queries = _matrix(weights, width) if len(ids) else np.zeros((0, width), np.int64)
+    ids, queries = column(asked, "vec_id").to_numpy(zero_copy_only=False), matrix(column(asked, "weights"), width)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard_ids, shard_weights in _shards(batches, width):
-            shard = Shard(shard_ids, shard_weights)
+        for table in shards(batches):
+            shard = Shard(column(table, "vec_id").to_numpy(), matrix(column(table, "weights"), width))
             hits = [shard.search(i, q, k) for i, q in zip(ids, queries)]
             if hits:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(ids, [len(h[0]) for h in hits])), pa.array(np.concatenate([h[0] for h in hits])),
                      pa.array(np.concatenate([h[1] for h in hits]))], names=["query_id", "vec_id", "score"])
 
-    return rows.select("vec_id", "weights").mapInArrow(answer, "query_id long, vec_id long, score long")
-
-
-def _shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    ids, weights, held = [], [], 0
-    for batch in batches:
-        if batch.num_rows:
-            ids.append(batch.column(0).to_numpy())
-            weights.append(_matrix(batch.column(1), width))
-            held += batch.num_rows
-        if held >= SHARD_ROWS:
-            yield np.concatenate(ids), np.concatenate(weights)
-            ids, weights, held = [], [], 0
-    if held:
-        yield np.concatenate(ids), np.concatenate(weights)
+    return rows.mapInArrow(answer, "query_id long, vec_id long, score long")
