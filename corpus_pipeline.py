@@ -21,8 +21,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A low score alone drops nothing: short and mixed-language texts score low too.
     """
-    model = language.fit(docs)
-    return language.identify(docs, model, docs.columns).where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    # Under names of their own the documents' columns can't clash with the prediction's.
+    names = [c if c in ("text", "lang") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    renamed = docs.toDF(*names)
+    known = language.identify(renamed, language.fit(renamed), names)
+    return known.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select(*names).toDF(*docs.columns)
 
 
 def exact_copies_dropped(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
