@@ -228,3 +228,12 @@ def test_decision_messages_round_trip(spark):
                     "decision": "REVIEW", "risk_score": 0.93, "model_version": "fallback",
                     "features_version": "dev"}
     assert not math.isnan(body["risk_score"])
+
+
+def test_decision_times_take_fractions_of_any_length(spark):
+    from claimwise.operators.events import parse_event_time
+
+    texts = ["2026-02-01T10:00:00.123456789Z", "2026-02-01T10:00:00.1239999Z", "2026-02-01T10:00:00.5+02:00", "2026-02-01T10:00:00.Z"]
+    rows = parse_event_time(spark.createDataFrame([(t,) for t in texts], "ts_text string"))
+    got = [r[0] for r in rows.selectExpr("date_format(decision_ts, 'HH:mm:ss.SSSSSS')").collect()]
+    assert got == ["10:00:00.123000", "10:00:00.123000", "08:00:00.500000", None]
