@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 # fraction and exponent; no NaN or Infinity words.
 DECIMAL_TEXT_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 INTEGER_TEXT_PATTERN = r"^\s*[+-]?\d+\s*$"
+# Text that the parser may have respelled from a JSON number.
+PARSED_NUMBER_PATTERN = r'^"?-?(\d+(\.\d+)?(E-?\d+)?|Infinity)"?$'
+# The next number outside strings, after everything that comes before it.
+NEXT_NUMBER_PATTERN = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 # JSON as its standard has it, without single quotes and NaN literals.
@@ -46,6 +50,25 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
+def keep_number_text(parsed: Column, text: Column, schema: T.StructType) -> Column:
+    """``parsed`` with numbers in its text fields as the payload spells them.
+
+    Spark's parser respells them (``1.50`` as ``1.5``, ``1e3`` as ``1000.0``).  Only a
+    field that looks like a number is read again, from the payload with its numbers
+    put in quotes.
+    """
+    quoted = F.regexp_replace(text, NEXT_NUMBER_PATTERN, '$1"$2"')
+
+    def field(row: Column, f: T.StructField) -> Column:
+        value = row[f.name]
+        if isinstance(f.dataType, T.StringType):
+            spelled = F.coalesce(F.get_json_object(quoted, f"$.{f.name}"), value)
+            value = F.when(value.rlike(PARSED_NUMBER_PATTERN), spelled).otherwise(value)
+        return value.alias(f.name)
+
+    return F.get(F.transform(F.array(parsed), lambda row: F.struct(*[field(row, f) for f in schema.fields])), F.lit(0))
+
+
 def utf8_text(payload: Column | str) -> Column:
     """Bytes as text when they are valid UTF-8, else null."""
     b = F.col(payload) if isinstance(payload, str) else payload
@@ -57,21 +80,12 @@ def decimal_text_to_double(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_TEXT_PATTERN), F.trim(text).try_cast("double"))
 
 
-def integer_text_to_int(text: Column) -> Column:
-    return F.when(text.rlike(INTEGER_TEXT_PATTERN), F.trim(text).try_cast("int"))
-
-
 def json_value_type(text: Column, path: str) -> Column:
     """JSON type name (STRING, BIGINT, DECIMAL(..), DOUBLE, OBJECT.., ARRAY.., VOID)
     of the value at ``path``; null when absent or when the text is not strict JSON."""
     return F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), path, "variant"))
 
 
-def object_key_count(text: Column) -> Column:
-    """Number of keys when the text is a JSON object, else null."""
-    return F.size(F.json_object_keys(text))
-
-
 def expand_parsed(df, struct_col: str, keep: list[str] | None = None):
     """Turn a struct of parsed fields into columns, parsing each payload once.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwise import schemas
-from claimwise.functions.jsonfields import expand_parsed, parse_object, utf8_text
+from claimwise.functions.jsonfields import expand_parsed, keep_number_text, parse_object, utf8_text
 from claimwise.functions.timecols import parse_iso_timestamp
 
 # Risk signals of the labelling rule and the number that must hold.
@@ -27,7 +27,8 @@ def parse_claims(messages: DataFrame) -> DataFrame:
     a row of nulls.  Text fields keep their text exactly; a JSON number in a text
     field becomes its JSON text.
     """
-    parsed = parse_object(utf8_text("value"), schemas.CLAIM_JSON)
+    text = utf8_text("value")
+    parsed = keep_number_text(parse_object(text, schemas.CLAIM_JSON), text, schemas.CLAIM_JSON)
     return expand_parsed(messages.select(parsed.alias("j")), "j").select(*schemas.BRONZE_COLUMNS)
 
 

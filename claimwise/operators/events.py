@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwise import schemas
-from claimwise.functions.jsonfields import decimal_text_to_double, expand_parsed, is_strict_json, json_value_type, utf8_text
+from claimwise.functions.jsonfields import (
+    decimal_text_to_double, expand_parsed, is_strict_json, json_value_type, keep_number_text, utf8_text)
 from claimwise.functions.timecols import parse_iso_timestamp, truncate_to_millis, utc_day
 
 DECISIONS_TOPIC = "claims.decisions"
@@ -101,7 +102,7 @@ def normalize_decisions(messages: DataFrame) -> DataFrame:
     rows = kept_messages(messages).where(F.col("topic") == F.lit(DECISIONS_TOPIC))
     text = utf8_text("value")
     parsed = rows.select("partition", "offset", F.col("timestamp").alias("msg_ts"),
-                         F.struct(F.from_json(text, schemas.DECISION_JSON).alias("j"),
+                         F.struct(keep_number_text(F.from_json(text, schemas.DECISION_JSON), text, schemas.DECISION_JSON).alias("j"),
                                   json_value_type(text, "$.ts").alias("ts_type")).alias("p"))
     parsed = expand_parsed(parsed, "p", keep=["partition", "offset", "msg_ts"])
     out = parsed.select(
@@ -119,7 +120,8 @@ def normalize_outcomes(messages: DataFrame) -> DataFrame:
     """Typed outcome rows from kept messages of the outcome topic, with the
     same defaults; a payout that is not a number drops the row."""
     rows = kept_messages(messages).where(F.col("topic") == F.lit(OUTCOMES_TOPIC))
-    j = F.from_json(utf8_text("value"), schemas.OUTCOME_JSON)
+    text = utf8_text("value")
+    j = keep_number_text(F.from_json(text, schemas.OUTCOME_JSON), text, schemas.OUTCOME_JSON)
     parsed = expand_parsed(rows.select("partition", "offset", F.col("timestamp").alias("msg_ts"), j.alias("j")),
                            "j", keep=["partition", "offset", "msg_ts"])
     return parsed.select(

@@ -237,3 +237,28 @@ def test_decision_times_take_fractions_of_any_length(spark):
     rows = parse_event_time(spark.createDataFrame([(t,) for t in texts], "ts_text string"))
     got = [r[0] for r in rows.selectExpr("date_format(decision_ts, 'HH:mm:ss.SSSSSS')").collect()]
     assert got == ["10:00:00.123000", "10:00:00.123000", "08:00:00.500000", None]
+
+
+def _messages(spark, values, topic):
+    rows = [(v.encode(), topic, 0, i) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint").withColumn(
+        "timestamp", F.lit("2026-02-01 00:00:00").cast("timestamp"))
+
+
+# Payloads made up for the tests: a number, or text that looks like one, where text belongs.
+@pytest.mark.parametrize("given,kept", [
+    ("1.50", "1.50"), ("1e3", "1e3"), ("-0", "-0"), ("7", "7"), ("1E-400", "1E-400"), ("1e999", "1e999"),
+    ("123456789012345678901234567890.10", "123456789012345678901234567890.10"), ('"1.50"', "1.50"), ('"Infinity"', "Infinity"),
+    ('" 1.5"', " 1.5"), ("true", "true"), ("null", None), ('"a 2.50 \\" 3.50"', 'a 2.50 " 3.50')])
+def test_numbers_in_text_fields_keep_their_spelling(spark, given, kept):
+    from claimwise.operators.claims import parse_claims
+    notes = '"notes": "9.90, \\"claim_id\\": 8.80", "more": {"claim_id": 5.50, "n": [1.0, "-"]}'
+    body = f'{{{notes}, "claim_id": {given}, "claim_amount": 12.50, "attachments_count": 2, "channel": 2.0}}'
+    row = parse_claims(_messages(spark, [body], "claims.submitted")).first()
+    assert (row.claim_id, row.claim_amount, row.attachments_count, row.channel) == (kept, 12.5, 2, "2.0")
+    decision = events.normalize_decisions(_messages(spark, [f'{{{notes}, "claim_id": {given}, "risk_score": 0.250}}'],
+                                                    events.DECISIONS_TOPIC)).first()
+    assert (decision.claim_id, decision.risk_score) == (kept or "", 0.25)
+    outcome = events.normalize_outcomes(_messages(spark, [f'{{"outcome": {given}, "payout_amount": "1.50"}}'],
+                                                  events.OUTCOMES_TOPIC)).first()
+    assert (outcome.outcome, outcome.payout_amount) == (kept or "", 1.5)
