@@ -31,13 +31,14 @@ def _mean(total: str, n: str) -> F.Column:
 
 
 def trailing_features(claims: DataFrame, minutes: int = TRAILING_MINUTES,
-                      slice_micros: int = DEFAULT_SLICE_MICROS) -> DataFrame:
+                      slice_micros: int = DEFAULT_SLICE_MICROS, keep: list[str] | None = None) -> DataFrame:
     """Gold rows: member and provider aggregates over ``(t - 30 min, t]``.
 
     One row per claim row, repeated deliveries included; no look-ahead.  The
     member features are the count of rows and the sum and mean of non-null
     amounts; the provider features are the count and the mean.  A feature is
     0 when its key or event time is null or its value would be null.
+    Columns named in ``keep`` follow the gold columns.
     """
     length = minutes * MICROS_PER_MINUTE
     amount_measures = {
@@ -59,7 +60,7 @@ def trailing_features(claims: DataFrame, minutes: int = TRAILING_MINUTES,
         F.col("_prv_n").alias("provider_claim_count_30m"),
         _mean("_prv_amt", "_prv_amt_n").alias("provider_claim_amount_avg_30m"),
     )
-    return to_gold_columns(gold)
+    return to_gold_columns(gold, keep)
 
 
 def policy_activity(claims: DataFrame, minutes: int = TRAILING_MINUTES,

@@ -16,7 +16,7 @@ RULE_CHANNEL = "api"
 RULE_MIN_HITS = 2
 
 
-def parse_claims(messages: DataFrame) -> DataFrame:
+def parse_claims(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parse claim messages into the twelve typed bronze columns.
 
     One row per message, repeated deliveries included.  The value is read as
@@ -25,11 +25,12 @@ def parse_claims(messages: DataFrame) -> DataFrame:
     the other fields, and a value that is null, not UTF-8, not strict JSON (text
     after the object, single quotes and bare NaN included) or not an object gives
     a row of nulls.  Text fields keep their text exactly; a JSON number in a text
-    field becomes its JSON text.
+    field becomes its JSON text.  Message columns named in ``keep`` come first.
     """
     text = utf8_text("value")
     parsed = keep_number_text(parse_object(text, schemas.CLAIM_JSON), text, schemas.CLAIM_JSON)
-    return expand_parsed(messages.select(parsed.alias("j")), "j").select(*schemas.BRONZE_COLUMNS)
+    keep = keep or []
+    return expand_parsed(messages.select(*keep, parsed.alias("j")), "j", keep).select(*keep, *schemas.BRONZE_COLUMNS)
 
 
 def with_claim_features(claims: DataFrame) -> DataFrame:

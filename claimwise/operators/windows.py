@@ -147,8 +147,8 @@ def aligned_window_features(claims: DataFrame,
     return to_gold_columns(joined)
 
 
-def to_gold_columns(df: DataFrame) -> DataFrame:
-    """The fifteen gold columns, with missing features set to 0."""
+def to_gold_columns(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The fifteen gold columns, with missing features set to 0, then the columns in ``keep``."""
     feats = MEMBER_FEATURES + PROVIDER_FEATURES
     out = []
     for c in feats:
@@ -158,4 +158,5 @@ def to_gold_columns(df: DataFrame) -> DataFrame:
         "claim_id", "member_id", "provider_id", "policy_id", "event_ts", "claim_amount",
         "log_claim_amount", "is_api", "no_attachments", *out,
         F.col("label_should_decline").cast("int").alias("label"),
+        *(keep or []),
     )

@@ -103,9 +103,9 @@ def feature_drift(spark: SparkSession, root: str) -> DataFrame:
 # claim feature columns.
 PARSED_CLAIMS_SQL = r"""
 WITH msg AS (
-  SELECT CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt FROM claim_messages
+  SELECT CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt, timestamp AS arrived_at FROM claim_messages
 ), obj AS (
-  SELECT CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS j FROM msg
+  SELECT CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS j, arrived_at FROM msg
 ), parsed AS (
   SELECT
     json_extract_string(j, '$.claim_id') AS claim_id,
@@ -122,7 +122,8 @@ WITH msg AS (
          THEN TRY_CAST(json_extract(j, '$.attachments_count') AS INTEGER) END AS attachments_count,
     json_extract_string(j, '$.submit_ts') AS submit_ts,
     CASE WHEN json_type(j, '$.label_should_decline') IN ('BIGINT', 'UBIGINT')
-         THEN TRY_CAST(json_extract(j, '$.label_should_decline') AS INTEGER) END AS label_should_decline
+         THEN TRY_CAST(json_extract(j, '$.label_should_decline') AS INTEGER) END AS label_should_decline,
+    arrived_at
   FROM obj
 ), claims AS (
   SELECT *,
@@ -142,7 +143,7 @@ SELECT claim_id, member_id, policy_id, provider_id, claim_amount, currency, diag
 FROM parsed
 """
 
-CLAIM_FEATURES_SQL = PARSED_CLAIMS_SQL + "SELECT * FROM claims"
+CLAIM_FEATURES_SQL = PARSED_CLAIMS_SQL + "SELECT * EXCLUDE (arrived_at) FROM claims"
 
 RULE_LABEL_SQL = PARSED_CLAIMS_SQL + """
 SELECT claim_id, claim_amount, procedure_code, channel, attachments_count, label_should_decline,
