@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwise.functions.decisions import (ALTERNATIVE_POLICY, DECISIONS, STANDARD_POLICY,
+from claimwise.functions.decisions import (ALTERNATIVE_POLICY, DECISIONS, FALLBACK_MODEL_URI, STANDARD_POLICY,
                                            DecisionPolicy)
 from claimwise.functions.timecols import (MICROS_PER_HOUR, hour_start, seconds_between,
                                           utc_day)
@@ -52,6 +52,18 @@ def _shares(counts: DataFrame, within: list[str]) -> DataFrame:
     return counts.withColumn("share", F.col("n") / total)
 
 
+def fallback_only_claims(logs: DataFrame) -> DataFrame:
+    """Claims that no trained model has scored, with their newest logged score and decision.
+
+    Of rows with the same time the one with the greatest score counts (NaN is the
+    greatest), then the one with the greatest decision text.
+    """
+    return (logs.groupBy("claim_id").agg(F.bool_and(F.col("model_uri") == F.lit(FALLBACK_MODEL_URI)).alias("_fallback"),
+                                         F.max(F.struct("ts", "risk_score", "decision")).alias("_newest"))
+            .where("_fallback")
+            .select("claim_id", F.col("_newest.risk_score").alias("old_score"), F.col("_newest.decision").alias("old_decision")))
+
+
 def decision_rates(logs: DataFrame) -> DataFrame:
     """Per UTC hour and decision text: rows and their share of the hour."""
     counts = (logs.groupBy(hour_start("ts").alias("bucket_start"), "decision")

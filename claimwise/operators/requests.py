@@ -92,6 +92,13 @@ def valid_requests(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
 
+def latest_per_claim(valid: DataFrame) -> DataFrame:
+    """Each claim's latest valid request, by arrival, then id."""
+    others = [c for c in valid.columns if c not in ("claim_id", "received_at", "request_id")]
+    return (valid.groupBy("claim_id").agg(F.max(F.struct("received_at", "request_id", *others)).alias("_latest"))
+            .select("claim_id", "_latest.*"))
+
+
 def request_claim_features(valid: DataFrame) -> DataFrame:
     """The per-claim model inputs computed from the request itself."""
     amount = F.col("claim_amount")

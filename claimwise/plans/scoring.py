@@ -51,22 +51,32 @@ def run_scoring(spark: SparkSession, requests: DataFrame, views: DataFrame, mode
                 out_root: str, policy: DecisionPolicy = STANDARD_POLICY) -> dict:
     """Batch scoring job.
 
-    Validates the requests (rejected ones are kept with their reason), looks
-    up features from the hourly snapshots, loads the newest model once (the
-    fallback formula only when the store is empty), decides, and writes the
-    inference log partitioned by date and one decision message per scored
-    request.  Runs into one folder add to its tables.  Latency is the batch's
-    scoring time divided by its requests.
+    Validates the requests (rejected ones are kept with their reason) and
+    scores the valid ones with ``score_valid_requests``.  Runs into one folder
+    add to its tables.
     """
     checked = rq.validate_requests(requests)
-    paths = {name: f"{out_root}/{name}" for name in
-             ("rejected", "inference_logs", "decision_messages")}
-    paths["scored_staging"] = run_dir(spark, "scored-requests")
+    rejected = f"{out_root}/rejected"
     checked.where(F.col("reject_reason").isNotNull()).select(
-        "request_id", "received_at", "reject_reason").write.mode("append").parquet(paths["rejected"])
+        "request_id", "received_at", "reject_reason").write.mode("append").parquet(rejected)
+    paths = score_valid_requests(spark, rq.valid_requests(checked), views, model_root, out_root, policy)
+    return {"rejected": rejected, **paths}
+
+
+def score_valid_requests(spark: SparkSession, valid: DataFrame, views: DataFrame, model_root: str,
+                         out_root: str, policy: DecisionPolicy = STANDARD_POLICY) -> dict:
+    """Score, decide and log requests that have passed validation.
+
+    Looks up features from the hourly snapshots, loads the newest model once (the
+    fallback formula only when the store is empty), decides, and appends to the
+    inference log, partitioned by date, and one decision message per request.
+    Latency is the batch's scoring time divided by its requests.
+    """
+    paths = {name: f"{out_root}/{name}" for name in ("inference_logs", "decision_messages")}
+    paths["scored_staging"] = run_dir(spark, "scored-requests")
     model, uri = mdl.ModelStore(spark, model_root).load_latest()
     started = time.perf_counter()
-    looked = rq.lookup_features(rq.valid_requests(checked), views)
+    looked = rq.lookup_features(valid, views)
     scored = score_looked_up(looked, model, uri, policy)
     scored.select("received_at", *[c for c in SCORED_COLUMNS if c != "latency_ms"]).write.parquet(
         paths["scored_staging"])

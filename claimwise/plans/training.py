@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.operators import model as mdl
+from claimwise.operators import monitoring
+from claimwise.operators import requests as rq
 from claimwise.plans import features as feature_jobs
-from claimwise.plans.scoring import SCORED_COLUMNS, gold, run_scoring, scored_rows
+from claimwise.plans.scoring import SCORED_COLUMNS, gold, run_scoring, score_valid_requests, scored_rows
 from claimwise.session import materialize, run_dir
 from claimwise.sources import tables
 from claimwise.sources.versions import path_state
@@ -104,3 +106,40 @@ def train_on_point_in_time_set(spark: SparkSession, root: str) -> DataFrame:
     columns = ["version", "n_train", "n_test", "test_positives", "max_depth", "max_iter", "auc"]
     return spark.createDataFrame([tuple(metrics[c] for c in columns)], "version int, n_train bigint, n_test bigint, "
                                  "test_positives bigint, max_depth int, max_iter int, auc double")
+
+
+def rescore(spark: SparkSession, logs: DataFrame, valid: DataFrame, views: DataFrame, model_root: str, out_root: str) -> DataFrame:
+    """Score the claims again that only the fallback formula has decided, with the newest published model.
+
+    Of each claim its latest valid request is scored; the run appends one inference log row
+    and one decision message for it.  Claims without a valid request are left out.
+    """
+    # Both sides are used twice: to choose what to score, and to compare with the outcome.
+    old = materialize(monitoring.fallback_only_claims(logs))
+    latest = rq.latest_per_claim(valid.join(old, "claim_id", "left_semi"))
+    new = scored_rows(spark, score_valid_requests(spark, latest, views, model_root, out_root))
+    return new.join(old, "claim_id").select("claim_id", "request_id", "old_score", "old_decision", "risk_score", "decision",
+                                            (F.col("decision") != F.col("old_decision")).alias("changed"), "model_uri")
+
+
+def rescore_fallback_claims(spark: SparkSession, root: str) -> DataFrame:
+    """After outages of the model: train and publish one, then decide again what the fallback formula decided alone."""
+    out = run_dir(spark, "rescoring")
+    train_and_publish(spark, gold(spark, root), f"{out}/models")
+    return rescore(spark, tables.inference_logs(spark, root), rq.valid_requests(feature_jobs.checked_requests(spark, root)),
+                   feature_jobs.views(spark, root), f"{out}/models", out)
+
+
+# The claims to score again with their latest valid request and what the log says of them.
+FALLBACK_ONLY_CLAIMS_SQL = f"""
+WITH old AS (
+  SELECT claim_id, arg_max(risk_score, (ts, risk_score, decision)) AS old_score,
+         arg_max(decision, (ts, risk_score, decision)) AS old_decision
+  FROM inference_logs GROUP BY claim_id HAVING bool_and(model_uri = 'fallback')
+), requests AS (
+  {feature_jobs.VALIDATE_REQUESTS_SQL}
+)
+SELECT claim_id, arg_max(request_id, (received_at, request_id)) AS request_id,
+       any_value(old_score) AS old_score, any_value(old_decision) AS old_decision
+FROM requests JOIN old USING (claim_id) WHERE reject_reason IS NULL GROUP BY claim_id
+"""
