@@ -70,10 +70,11 @@ def find_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """``pages`` with ``refers_to``: the smallest id with the same payload, null for that page itself.
 
     Payloads below ``least_bytes`` are never revisits.  Null html counts as
-    empty.  Rows that repeat an id and payload are all responses.
+    empty.  Rows that repeat an id and payload are all responses.  Payloads are
+    the same when their SHA-256 is; the SHA-1 that archives carry can be forged.
     """
     payload = F.coalesce("html", F.lit(""))
-    keyed = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("_digest"))
+    keyed = pages.select("page_id", "url", payload.alias("html"), F.sha2(payload.cast("binary"), 256).alias("_digest"))
     first = (keyed.where(F.octet_length("html") >= least_bytes).groupBy("_digest")
              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     refers_to = F.when(F.col("first") != F.col("page_id"), F.col("first"))
