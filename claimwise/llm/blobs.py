@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_blobs(blobs: DataFrame, path: str, end: str) -> None:
-    """Write the binary column ``blob``, one file per partition, in row order.
+def write_blobs(blobs: DataFrame, path: str, end: str, rows_per_file: int = 0) -> None:
+    """Write the binary column ``blob`` in row order, one file per partition or, where it is set, per ``rows_per_file`` rows.
 
     Spark's text sink writes the bytes as they are and puts ``end`` after each row.
     """
-    blobs.select(F.col("blob").cast("string")).write.option("lineSep", end).text(path)
+    blobs.select(F.col("blob").cast("string")).write.option("lineSep", end).option("maxRecordsPerFile", rows_per_file).text(path)
 
 
 def read_blobs(spark: SparkSession, path: str) -> DataFrame:

@@ -131,11 +131,12 @@ def frames(content: bytes) -> Iterator[tuple[int, bytes]]:
         at += length + 16 + len(END)
 
 
-def write_records(docs: DataFrame, path: str, definition: str, end_id: int = 1) -> None:
+def write_records(docs: DataFrame, path: str, definition: str, end_id: int = 1, records_per_file: int = 50_000) -> None:
     """Encode every whole text and write the records in ascending ``doc_id`` order.
 
     ``definition`` is the tokenizer's JSON text.  Null texts count as empty; every
     document ends with ``end_id``.  Files cover successive ranges of ids.
+    As a file is read back as one value, it holds ``records_per_file`` records at most.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -156,7 +157,7 @@ def write_records(docs: DataFrame, path: str, definition: str, end_id: int = 1)
     # Texts are put in order first: finding the ranges reads the rows twice, and
     # encoding them twice would cost far more.
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    write_blobs(ordered.mapInArrow(encode, "blob binary"), path, END)
+    write_blobs(ordered.mapInArrow(encode, "blob binary"), path, END, records_per_file)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
