@@ -39,6 +39,30 @@ def test_stateful_streams_survive_stops(spark, root, run):
     support.assert_same_rows(stopped, whole)
 
 
+@pytest.mark.parametrize("run", [jobs.run_window_aggregates, jobs.run_gold_stream])
+def test_last_windows_close_without_an_extra_batch(spark, root, run):
+    folder = recorded(spark, root, "claim_messages", "timestamp", run_dir(spark, "input"), batches=2)
+    whole = run(spark, folder, "*.parquet", run_dir(spark, "whole"), 1).toPandas()
+    # As after a stop between the last records and the batch that follows them.
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        stopped = run(spark, folder, "*.parquet", run_dir(spark, "stopped"), 1).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    support.assert_same_rows(stopped, whole)
+
+
+def test_state_has_a_partition_per_core(spark, root):
+    out, before = run_dir(spark, "partitions"), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        jobs.run_gold_stream(spark, root, "claim_messages.parquet", out)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = spark.read.format("state-metadata").load(f"{out}/checkpoints/gold").collect()
+    assert len(state) > 0 and {r["numPartitions"] for r in state} == {spark.sparkContext.defaultParallelism}
+
+
 def test_bronze_survives_stops(spark, root):
     support.assert_same_rows(jobs.stream_resume(spark, root).toPandas(), claims.parse_claims(spark, root).toPandas())
 
