@@ -25,6 +25,7 @@ _SPACE = r"\s\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + _SPACE + r"\p{L}\p{N}]+"
            r"|[" + _SPACE + r"]+(?![^" + _SPACE + r"])|[" + _SPACE + r"]+")
 CACHED_WORDS = 300_000
+SLICE_ROWS = 2_000
 
 _encoders: dict[int, RankEncoder] = {}
 
@@ -82,7 +83,7 @@ class RankEncoder:
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Ids of each word as 32-bit integers, packed to keep the memory small."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) + len(words) > CACHED_WORDS:
             self.known = {}
         out = []
         for word in words:
@@ -103,7 +104,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = RankEncoder.shared(key, vocabulary.value)
-        for batch in batches:
+        # Word lists take several times the memory of their texts, so a batch is encoded in slices.
+        for batch in (b.slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             words = batch.column(1)
             distinct = words.flatten().dictionary_encode()
             encoded = encoder.encode(distinct.dictionary.to_pylist())
@@ -115,6 +117,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) ->
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), taken.flatten())],
                 names=["doc_id", "ids"])
+        # The worker process stays for later tasks, other operators' among them.
+        pa.default_memory_pool().release_unused()
 
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(pattern), F.lit(0))
     return docs.select(F.col("doc_id").cast("long"), words).mapInArrow(merge, "doc_id long, ids array<int>")
