@@ -1,10 +1,11 @@
 """Replayed streams: order and size of the files, restarts of stateful queries, rejected messages."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import support
 from claimwise.plans import claims, events
-from claimwise.session import run_dir
+from claimwise.session import run_dir, stateful_session
 from claimwise.streaming import jobs, queries
 from claimwise.streaming.replay import recorded, write_in_order
 from claimwise.streaming.sources import file_messages
@@ -30,6 +31,13 @@ def test_files_follow_arrival_and_stay_small(spark):
     assert all(max(a) <= min(b) for a, b in zip(times, times[1:]))
 
 
+def test_one_file_is_read_by_several_tasks(spark):
+    rows = spark.range(40_000).selectExpr("timestamp_seconds(id) AS arrived", "sha2(string(id), 512) AS body")
+    folder = write_in_order(rows, "arrived", run_dir(spark, "split"), rows_per_file=40_000)
+    read = stateful_session(spark).read.parquet(folder)
+    assert read.groupBy(F.spark_partition_id()).count().count() > 1
+
+
 @pytest.mark.parametrize("run", [jobs.run_window_aggregates, jobs.run_gold_stream])
 def test_stateful_streams_survive_stops(spark, root, run):
     folder = recorded(spark, root, "claim_messages", "timestamp", run_dir(spark, "input"), batches=5)
