@@ -31,6 +31,11 @@ def test_files_follow_arrival_and_stay_small(spark):
     assert all(max(a) <= min(b) for a, b in zip(times, times[1:]))
 
 
+def test_writing_state_needs_no_count_of_its_rows(spark):
+    # RocksDB looks every written key up once more to keep that count.
+    assert stateful_session(spark).conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
+
+
 def test_one_file_is_read_by_several_tasks(spark):
     rows = spark.range(40_000).selectExpr("timestamp_seconds(id) AS arrived", "sha2(string(id), 512) AS body")
     folder = write_in_order(rows, "arrived", run_dir(spark, "split"), rows_per_file=40_000)
