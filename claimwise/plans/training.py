@@ -14,16 +14,18 @@ from claimwise.session import materialize, run_dir
 from claimwise.sources import tables
 from claimwise.sources.versions import path_state
 
-# One trained model per state of the claim table and session, so the jobs that
-# read the model (scores, AUC) load it once per run instead of training again.
-_TRAINED: dict[tuple[str, str, str], str] = {}
+# One trained model per state of the claim table and session, with the gold table it
+# was trained on, so the jobs that read the model (scores, AUC) neither train again nor
+# compute the features again.
+_TRAINED: dict[tuple[str, str, str], tuple[str, DataFrame]] = {}
 
 
 def train_and_publish(spark: SparkSession, gold_rows: DataFrame, model_root: str,
                       max_depth: int = mdl.MAX_DEPTH, max_iter: int = mdl.MAX_ITER) -> dict:
     """Drop and count unlabelled rows, split by claim-id hash, fit on the train
     rows, score the test rows, and publish the model as the next version with
-    its parameters and AUC.  Returns the metrics."""
+    its parameters and AUC.  Returns the metrics.  ``gold_rows`` is read twice, so
+    pass a table."""
     labelled = gold_rows.where(F.col("label").isNotNull())
     dropped = gold_rows.where(F.col("label").isNull()).count()
     # Fitting reads the train rows once per boosting round; keep the split.
@@ -55,20 +57,15 @@ def _trained_on(spark: SparkSession, root: str) -> tuple[str, str, str]:
     return spark.sparkContext.applicationId, root, path_state(spark, tables.table_path(root, "claim_messages"))
 
 
-def _model_root(spark: SparkSession, root: str) -> tuple[str, dict | None]:
-    key = _trained_on(spark, root)
-    if key in _TRAINED:
-        return _TRAINED[key], None
-    model_root = run_dir(spark, "models")
-    metrics = train_and_publish(spark, gold(spark, root), model_root)
-    _TRAINED[key] = model_root
-    return model_root, metrics
+def _train(spark: SparkSession, root: str) -> dict:
+    model_root, gold_rows = run_dir(spark, "models"), materialize(gold(spark, root))
+    metrics = train_and_publish(spark, gold_rows, model_root)
+    _TRAINED[_trained_on(spark, root)] = model_root, gold_rows
+    return metrics
 
 
 def train_claim_model(spark: SparkSession, root: str) -> DataFrame:
-    model_root = run_dir(spark, "models")
-    metrics = train_and_publish(spark, gold(spark, root), model_root)
-    _TRAINED[_trained_on(spark, root)] = model_root
+    metrics = _train(spark, root)
     return spark.createDataFrame([tuple(metrics[k] for k in (
         "version", "dropped_unlabelled", "n_train", "n_test", "max_depth", "max_iter", "auc"))],
         METRICS_SCHEMA)
@@ -76,9 +73,11 @@ def train_claim_model(spark: SparkSession, root: str) -> DataFrame:
 
 def model_score(spark: SparkSession, root: str) -> DataFrame:
     """Held-out gold rows scored by the trained model, with decisions."""
-    model_root, _ = _model_root(spark, root)
+    if _trained_on(spark, root) not in _TRAINED:
+        _train(spark, root)
+    model_root, gold_rows = _TRAINED[_trained_on(spark, root)]
     model, _ = mdl.ModelStore(spark, model_root).load_latest()
-    test = mdl.train_test_split(gold(spark, root)).where(F.col("split") == "test")
+    test = mdl.train_test_split(gold_rows).where(F.col("split") == "test")
     return mdl.model_scores(model, test).select("claim_id", "label", "risk_score", "decision")
 
 
@@ -102,7 +101,8 @@ def train_on_point_in_time_set(spark: SparkSession, root: str) -> DataFrame:
     Gold rows know the claim itself; a request is scored before that.  Training on past
     feature rows keeps the model from relying on what scoring never has.
     """
-    metrics = train_and_publish(spark, feature_jobs.point_in_time_training_set(spark, root), run_dir(spark, "past-models"))
+    past = materialize(feature_jobs.point_in_time_training_set(spark, root))
+    metrics = train_and_publish(spark, past, run_dir(spark, "past-models"))
     columns = ["version", "n_train", "n_test", "test_positives", "max_depth", "max_iter", "auc"]
     return spark.createDataFrame([tuple(metrics[c] for c in columns)], "version int, n_train bigint, n_test bigint, "
                                  "test_positives bigint, max_depth int, max_iter int, auc double")
