@@ -27,9 +27,12 @@ ONLINE_REFRESHES = ("2026-02-01 00:00:00", "2026-02-20 06:00:00")
 def views(spark: SparkSession, root: str) -> DataFrame:
     """The three stacked feature views projected from gold, materialised once
     in the shared folder (the offline feature table every job reads)."""
-    claims = featured_claims_once(spark, root)
-    return materialize(fs.feature_views(claim_history.trailing_features(claims),
-                                        claim_history.policy_activity(claims)))
+    return views_of(materialize(claim_history.trailing_features(featured_claims_once(spark, root))))
+
+
+def views_of(gold: DataFrame) -> DataFrame:
+    """The stacked feature views of a gold table, which is read once per view."""
+    return materialize(fs.feature_views(gold, claim_history.policy_activity(gold)))
 
 
 def feature_views(spark: SparkSession, root: str) -> DataFrame:

@@ -89,9 +89,9 @@ def model_auc(spark: SparkSession, root: str) -> DataFrame:
 def train_and_score_requests(spark: SparkSession, root: str) -> DataFrame:
     """Train and publish a model, then score every valid request with the newest
     published version; logs and decision messages are written as in any scoring run."""
-    out = run_dir(spark, "trained-scoring")
-    train_and_publish(spark, gold(spark, root), f"{out}/models")
-    paths = run_scoring(spark, tables.score_requests(spark, root), feature_jobs.views(spark, root), f"{out}/models", out)
+    out, gold_rows = run_dir(spark, "trained-scoring"), materialize(gold(spark, root))
+    train_and_publish(spark, gold_rows, f"{out}/models")
+    paths = run_scoring(spark, tables.score_requests(spark, root), feature_jobs.views_of(gold_rows), f"{out}/models", out)
     return scored_rows(spark, paths).select(*SCORED_COLUMNS)
 
 
