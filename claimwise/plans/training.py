@@ -124,10 +124,10 @@ def rescore(spark: SparkSession, logs: DataFrame, valid: DataFrame, views: DataF
 
 def rescore_fallback_claims(spark: SparkSession, root: str) -> DataFrame:
     """After outages of the model: train and publish one, then decide again what the fallback formula decided alone."""
-    out = run_dir(spark, "rescoring")
-    train_and_publish(spark, gold(spark, root), f"{out}/models")
+    out, gold_rows = run_dir(spark, "rescoring"), materialize(gold(spark, root))
+    train_and_publish(spark, gold_rows, f"{out}/models")
     return rescore(spark, tables.inference_logs(spark, root), rq.valid_requests(feature_jobs.checked_requests(spark, root)),
-                   feature_jobs.views(spark, root), f"{out}/models", out)
+                   feature_jobs.views_of(gold_rows), f"{out}/models", out)
 
 
 # The claims to score again with their latest valid request and what the log says of them.
