@@ -45,6 +45,18 @@ def test_late_claims_correct_earlier_rows(spark):
     assert [(u["added"], u["corrected"], u["gold_rows"]) for u in table.updates()] == HISTORY
 
 
+def test_late_claims_compute_only_the_rows_near_them(spark, monkeypatch):
+    table, computed, real = GoldTable(spark, run_dir(spark, "gold")), [], claim_history.trailing_features
+    monkeypatch.setattr(claim_history, "trailing_features", lambda rows, **k: computed.append(rows.count()) or real(rows, **k))
+    first = day_of_claims(spark, [("near", "m1", "p1", "01 10:00")] + [(f"far{i}", "m1", "p1", f"01 {i}:00") for i in range(12, 20)])
+    late = day_of_claims(spark, [("late", "m1", "p2", "01 09:50")])
+    table.add_day(dt.date(2026, 2, 1), first)
+    table.add_day(dt.date(2026, 2, 2), late)
+    assert computed == [9, 2]
+    support.assert_same_rows(table.read().toPandas(), real(first.unionByName(late)).toPandas())
+    assert table.updates()[-1]["corrected"] == 1
+
+
 def test_interrupted_and_repeated_days_add_nothing_twice(spark, monkeypatch):
     table = GoldTable(spark, run_dir(spark, "gold"))
     first, second = (day_of_claims(spark, rows) for rows in DAYS[:2])
