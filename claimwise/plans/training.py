@@ -28,7 +28,7 @@ def train_and_publish(spark: SparkSession, gold_rows: DataFrame, model_root: str
     pass a table."""
     labelled = gold_rows.where(F.col("label").isNotNull())
     dropped = gold_rows.where(F.col("label").isNull()).count()
-    # Fitting reads the train rows once per boosting round; keep the split.
+    # Fitting, scoring and counting each read the split; keep it.
     split = materialize(mdl.train_test_split(labelled))
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
